@@ -73,6 +73,11 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).json(path)
 
 
+# With every field quoted, a null and an empty string would both be written as "";
+# nulls are therefore written as a field holding only the NUL character.
+CSV_NULL = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Quoted CSV with a header; values are written exactly, blanks included."""
     (df.write.mode(mode)
@@ -81,20 +86,20 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
-       .option("nullValue", None)
-       .option("emptyValue", '""')
+       .option("nullValue", CSV_NULL)
        .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read quoted CSV written by :func:`write_csv` with a declared schema.
 
-    Unquoted empty fields are nulls; quoted empty fields are empty strings.
-    ``multiLine`` keeps values with embedded line breaks whole.
+    Fields holding only the NUL character are nulls; empty fields are empty
+    strings.  ``multiLine`` keeps values with embedded line breaks whole.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
+            .option("nullValue", CSV_NULL)
             .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
