@@ -77,3 +77,13 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | s
     """
     w = Window.partitionBy(*by).orderBy(*_cols(order))
     return df.withColumn(pos, F.row_number().over(w)).where(F.col(pos) <= n)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (reliable checkpoint in the shared folder).
+
+    Used for aggregates that later steps read more than once, so the large
+    input they come from is scanned a single time.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

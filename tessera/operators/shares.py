@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import materialize
+
 
 def percent(part: Column, whole: Column, digits: int) -> Column:
     """``100 * part / whole`` rounded half up to ``digits`` decimals.
@@ -19,7 +21,10 @@ def percent(part: Column, whole: Column, digits: int) -> Column:
 def with_total(groups: DataFrame, count_col: str, total_col: str) -> DataFrame:
     """Attach the sum of ``count_col`` over all groups to every group row.
 
-    The total is a one-row aggregate, so broadcasting it is size-safe.
+    The groups are materialized once, so the input they aggregate is not
+    scanned again for the total; the total is a one-row aggregate, so
+    broadcasting it is size-safe.
     """
+    groups = materialize(groups)
     total = groups.agg(F.sum(count_col).alias(total_col))
     return groups.crossJoin(F.broadcast(total))

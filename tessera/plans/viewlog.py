@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import INTEGER_TEXT
 from tessera.functions.text import split_keep_inner, strip_last_segment
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import materialize, top_k
 from tessera.schemas import columns
 from tessera.session import run_dir
 from tessera.sources.files import read_table
@@ -96,12 +96,16 @@ def heavy_users_job(spark: SparkSession, tables_dir: str, more_than: int = 50, k
 def heavy_user_pages(views: DataFrame, more_than: int = 50, k: int = 5) -> DataFrame:
     """The pages most viewed by heavy users (pages as stored, pagination not folded).
 
-    The heavy-user set is an aggregate; the semi-join lets adaptive execution
-    broadcast it when small or split a hot user's rows when it is not.
+    Lines are counted once per (user, page), partially aggregated before the
+    shuffle; user totals and page totals both come from that materialized
+    table, so the log is scanned once and a hot user costs one row per page.
     """
-    heavy = heavy_users(views, more_than).select("user")
-    pages = (views.join(heavy, "user", "left_semi")
-                  .groupBy("page").agg(F.count(F.lit(1)).alias("views")))
+    per_pair = materialize(views.where(F.col("user") != "").groupBy("user", "page")
+                           .agg(F.count(F.lit(1)).alias("_n")))
+    heavy = (per_pair.groupBy("user").agg(F.sum("_n").alias("_views"))
+                     .where(F.col("_views") > more_than).select("user"))
+    pages = (per_pair.join(heavy, "user", "left_semi")
+                     .groupBy("page").agg(F.sum("_n").alias("views")))
     return top_k(pages, [F.col("views").desc(), F.col("page").asc()], k).select("rank", "page", "views")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from tessera.schemas import columns
 
 from tessera.operators.layout import parity_bucket, write_buckets
-from tessera.operators.ranking import rank_all, top_k
+from tessera.operators.ranking import materialize, rank_all, top_k
 from tessera.operators.shares import percent, with_total
 from tessera.session import run_dir
 from tessera.sources import catalog
@@ -212,7 +212,8 @@ def click_histogram(hits: DataFrame, k: int = 7) -> DataFrame:
     """
     per_user = (hits.where(F.col("userid").isNotNull())
                     .groupBy("userid").agg(F.count(F.lit(1)).alias("clicks")))
-    hist = per_user.groupBy(F.col("clicks").alias("click_num")).agg(F.count(F.lit(1)).alias("user_count"))
+    hist = materialize(per_user.groupBy(F.col("clicks").alias("click_num"))
+                              .agg(F.count(F.lit(1)).alias("user_count")))
     totals = hist.agg(F.sum("user_count").alias("_users"),
                       F.sum(F.col("user_count") * F.col("click_num")).alias("_hits"))
     report = (hist.crossJoin(F.broadcast(totals))
