@@ -25,6 +25,7 @@ from tessera.session import run_dir
 from tessera.sources import catalog
 from tessera.sources.files import read_csv, read_table, write_csv, write_single_json
 from tessera.functions.text import fold_page_number
+from tessera.plans.viewlog import daypart
 
 HITS_SCHEMA = columns(
     "ip bigint, area int, ie_proxy string, ie_type string, userid string, clientid string, "
@@ -508,3 +509,30 @@ FROM site_hits
 def source_codes_job(spark: SparkSession, tables_dir: str,
                      mapping: Mapping[str, int] = DEFAULT_SOURCE_CODES) -> DataFrame:
     return source_codes(read_hits(spark, tables_dir), mapping)
+
+
+def hits_by_daypart(hits: DataFrame) -> DataFrame:
+    """Hits per part of the day of ``time_format`` (``yyyy-MM-dd HH:mm:ss``), bands as originally written."""
+    clock = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 0)
+    hour = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 1).try_cast("int")
+    minute = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 2).try_cast("int")
+    timed = hits.where(clock != "").select(hour.alias("_h"), minute.alias("_m"))
+    return timed.groupBy(daypart(F.col("_h"), F.col("_m")).alias("daypart")).agg(F.count(F.lit(1)).alias("hits"))
+
+
+HITS_BY_DAYPART_SQL = """
+WITH t AS (SELECT CAST(regexp_extract(time_format, '^\\S+ ([0-9]{1,2}):([0-9]{1,2})', 1) AS INTEGER) AS h,
+                  CAST(regexp_extract(time_format, '^\\S+ ([0-9]{1,2}):([0-9]{1,2})', 2) AS INTEGER) AS m
+           FROM site_hits WHERE regexp_extract(time_format, '^\\S+ ([0-9]{1,2}):([0-9]{1,2})', 0) <> '')
+SELECT CASE WHEN h = 6 AND m <= 30 THEN 'late_night'
+            WHEN (h >= 6 AND h < 11) OR (h = 11 AND m <= 30) THEN 'morning'
+            WHEN h >= 11 AND h < 14 THEN 'noon'
+            WHEN h >= 14 AND h < 18 THEN 'afternoon'
+            WHEN h = 18 OR (h = 19 AND m <= 30) THEN 'dusk'
+            ELSE 'evening' END AS daypart, count(*) AS hits
+FROM t GROUP BY 1
+"""
+
+
+def hits_by_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hits_by_daypart(read_hits(spark, tables_dir))
