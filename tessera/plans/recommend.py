@@ -204,9 +204,8 @@ class RecommenderPipeline(ReviewPipeline):
 
     def _persist(self, name: str, build, schema) -> DataFrame:
         if name not in self._cache:
-            path = f"{self.root}/{name}"
-            build().write.mode("overwrite").parquet(path)
-            self._cache[name] = self.spark.read.schema(schema).parquet(path)
+            path = self._locate(name, lambda p: build().write.mode("overwrite").parquet(f"{p}/parquet"))
+            self._cache[name] = self.spark.read.schema(schema).parquet(f"{path}/parquet")
         return self._cache[name]
 
     def train(self) -> DataFrame:
@@ -216,37 +215,40 @@ class RecommenderPipeline(ReviewPipeline):
         return self._persist("item_similarity", lambda: item_similarity(self.train()), SIM_SCHEMA)
 
     def user_similarity(self, min_rated: int = 1) -> DataFrame:
-        return self._persist("user_similarity", lambda: user_similarity(self.train(), min_rated), SIM_SCHEMA)
+        return self._persist(f"user_similarity_min{min_rated}",
+                             lambda: user_similarity(self.train(), min_rated), SIM_SCHEMA)
 
     def item_lists(self, min_rated: int = 1, n: int = 50) -> DataFrame:
         """Item-based lists, stored as Parquet ``(user, pos, item, score)`` for serving and evaluation."""
-        return self._persist("item_based_lists",
+        return self._persist(f"item_based_lists_min{min_rated}_top{n}",
                              lambda: item_candidates(self.train(), self.item_similarity(), min_rated, n), LIST_SCHEMA)
 
     def user_lists(self, min_rated: int = 1, n: int = 50) -> DataFrame:
-        return self._persist("user_based_lists",
+        return self._persist(f"user_based_lists_min{min_rated}_top{n}",
                              lambda: user_candidates(self.train(), self.user_similarity(min_rated), min_rated, n),
                              LIST_SCHEMA)
 
 
-def _pipeline(spark: SparkSession, tables_dir: str, job: str) -> RecommenderPipeline:
-    return RecommenderPipeline(spark, tables_dir, run_dir(spark, job))
+def _pipeline(spark: SparkSession, tables_dir: str, job: str, fresh: Sequence[str] = ()) -> RecommenderPipeline:
+    return RecommenderPipeline(spark, tables_dir, run_dir(spark, job), fresh)
 
 
 def item_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pipeline(spark, tables_dir, "item_similarity").item_similarity()
+    return _pipeline(spark, tables_dir, "item_similarity", ["item_similarity"]).item_similarity()
 
 
 def user_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pipeline(spark, tables_dir, "user_similarity").user_similarity()
+    return _pipeline(spark, tables_dir, "user_similarity", ["user_similarity_min1"]).user_similarity()
 
 
 def item_based_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pipeline(spark, tables_dir, "item_based_lists").item_lists()
+    """Item-based lists, stored for serving and evaluation."""
+    return _pipeline(spark, tables_dir, "item_based_lists", ["item_based_lists_min1_top50"]).item_lists()
 
 
 def user_based_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pipeline(spark, tables_dir, "user_based_lists").user_lists()
+    """User-based lists, stored for evaluation."""
+    return _pipeline(spark, tables_dir, "user_based_lists", ["user_based_lists_min1_top50"]).user_lists()
 
 
 def _write_evaluation(result: DataFrame, path: str) -> DataFrame:
@@ -288,7 +290,7 @@ def serve_item_based_job(spark: SparkSession, tables_dir: str, names: DataFrame
     """
     pipe = _pipeline(spark, tables_dir, "serve_item_based")
     pipe.item_lists()
-    stored = spark.read.schema(LIST_SCHEMA).parquet(f"{pipe.root}/item_based_lists")
+    stored = spark.read.schema(LIST_SCHEMA).parquet(f"{pipe.stage_path('item_based_lists_min1_top50')}/parquet")
     chosen = None
     if users:
         chosen = pipe.users().where(F.col("user_id").isin(list(users))).select(F.col("code").alias("user"))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera import registry
 from tessera.operators.ranking import top_k, with_row_index
 from tessera.operators.sets import subtract_keep_duplicates
 from tessera.schemas import columns
@@ -336,18 +337,38 @@ def time_split(encoded: DataFrame, cuts: tuple[float, float] = (0.8, 0.9), disjo
 
 
 class ReviewPipeline:
-    """The cleaning stages over one review table, each persisted once under ``root``."""
+    """The cleaning stages over one review table, each persisted once under ``root``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
+    A stage already written by another job of this application for the same
+    input folder is read from there, except the stages named in ``fresh``,
+    which this run writes itself (and then offers to later jobs).
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None,
+                 fresh: Sequence[str] = ()):
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = root or run_dir(spark, "reviews_pipeline")
+        self.fresh = set(fresh)
         self._cache: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
 
-    def _stage(self, name: str, build, schema) -> DataFrame:
-        if name not in self._cache:
+    def stage_path(self, name: str) -> str:
+        """Folder holding a stage that has been built or found."""
+        return self._paths[name]
+
+    def _locate(self, name: str, build) -> str:
+        path = None if name in self.fresh else registry.lookup(self.spark, "stage", self.tables_dir, name)
+        if path is None:
             path = f"{self.root}/{name}"
             build(path)
+            registry.remember(self.spark, path, "stage", self.tables_dir, name)
+        self._paths[name] = path
+        return path
+
+    def _stage(self, name: str, build, schema) -> DataFrame:
+        if name not in self._cache:
+            path = self._locate(name, build)
             self._cache[name] = self.spark.read.schema(schema).parquet(f"{path}/parquet")
         return self._cache[name]
 
@@ -395,17 +416,17 @@ class ReviewPipeline:
 
 def keep_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean raw reviews to each pair's latest rows and write them as JSON lines."""
-    root = run_dir(spark, "reviews_keep_latest")
-    ReviewPipeline(spark, tables_dir, root).clean()
-    return spark.read.schema(CLEAN_SCHEMA).json(f"{root}/clean_reviews/json")
+    pipe = ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_keep_latest"), fresh=["clean_reviews"])
+    pipe.clean()
+    return spark.read.schema(CLEAN_SCHEMA).json(f"{pipe.stage_path('clean_reviews')}/json")
 
 
 def user_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ReviewPipeline(spark, tables_dir, run_dir(spark, "user_dictionary")).users()
+    return ReviewPipeline(spark, tables_dir, run_dir(spark, "user_dictionary"), fresh=["user_dictionary"]).users()
 
 
 def meal_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ReviewPipeline(spark, tables_dir, run_dir(spark, "meal_dictionary")).meals()
+    return ReviewPipeline(spark, tables_dir, run_dir(spark, "meal_dictionary"), fresh=["meal_dictionary"]).meals()
 
 
 DICTIONARY_SQL = """
@@ -425,7 +446,8 @@ FROM c JOIN u ON c.user_id = u.user_id JOIN m ON c.meal_id = m.meal_id WHERE c.r
 
 
 def encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_encode")).encoded()
+    fresh = ["user_dictionary", "meal_dictionary", "encoded_ratings"]
+    return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_encode"), fresh=fresh).encoded()
 
 
 TIME_SPLIT_SQL = f"""
@@ -439,7 +461,7 @@ UNION ALL SELECT 'test', "user", item, rating FROM b WHERE i >= p1
 
 
 def time_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_time_split")).split()
+    return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_time_split"), fresh=["split"]).split()
 
 
 def test_minus_validation(test: DataFrame, validation: DataFrame) -> DataFrame:
