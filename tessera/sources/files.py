@@ -38,6 +38,17 @@ def write_lines(df: DataFrame, path: str, columns: list[str] | None = None, sep:
     out.write.mode(mode).text(path)
 
 
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
+                   header: bool = False, mode: str = "FAILFAST") -> DataFrame:
+    """Delimited text with fields cast by position to a declared schema.
+
+    Quotes carry no meaning (every character is data); ``header`` skips the
+    first line of each file; ``mode`` decides what a malformed line does.
+    """
+    return (spark.read.schema(schema).option("sep", sep).option("header", header)
+            .option("quote", "").option("mode", mode).csv(path))
+
+
 def tuple_text(*cols: Column | str) -> Column:
     """Render fields as one ``(a,b,c)`` line, the format passed between pipeline stages."""
     return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string")

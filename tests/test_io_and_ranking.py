@@ -12,8 +12,9 @@ from tessera.operators.ranking import rank_all, top_k, with_row_index
 from tessera.plans import weblog
 from tessera.schemas import columns
 from tessera.sources.files import (
-    read_csv, read_sequence, read_tuples, write_csv, write_sequence, write_single_json, write_tuples,
+    read_csv, read_delimited, read_sequence, read_tuples, write_csv, write_sequence, write_single_json, write_tuples,
 )
+from tessera.streaming.feeds import stream_socket
 
 ODD_TEXT = ["plain", "", None, "comma, inside", 'quote " inside', '""', "line\nbreak", "  blanks  ",
             "Łódź 合同 Überweisung", "a?b=c&d", "x" * 3000, "\\back\\slash", "trailing,", '"']
@@ -88,3 +89,15 @@ def test_running_totals_match_a_scan(spark):
     for score, n in sorted(rows, reverse=True):
         total += n
         assert got[score] == total
+
+
+def test_delimited_reader_casts_by_position(spark, tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "a.txt").write_text('date\topen\n2020-01-02\t1.5\n2020-01-03\t"2"\n')
+    rows = read_delimited(spark, str(tmp_path / "d"), "date string, open string", sep="\t", header=True).collect()
+    assert [tuple(r) for r in rows] == [("2020-01-02", "1.5"), ("2020-01-03", '"2"')]
+
+
+def test_socket_source_declares_its_schema(spark):
+    df = stream_socket(spark, "localhost", 9)
+    assert df.isStreaming and df.columns == ["value", "timestamp"]
