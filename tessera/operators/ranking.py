@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+SMALL_ROWS = 200_000  # up to this many rows, one task numbers them faster than a range shuffle
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -23,19 +24,24 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_index",
-                   start: int = 0, partitions: int | None = None) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in a total order without a single-partition window.
-
-    Rows are range-partitioned on the sort key and sorted inside each range;
-    each row's position inside its range comes from the partition-local id,
-    and the ranges' cumulative sizes (one small row per range) give the
-    offsets.  The tagged rows are checkpointed to the shared folder because
-    range boundaries come from sampling and must not be drawn twice.
+                   start: int = 0, partitions: int | None = None, small_rows: int | None = SMALL_ROWS) -> DataFrame:
+    """Number rows ``start, start+1, ...`` in a total order.
+
+    Inputs that a count proves to hold at most ``small_rows`` rows are
+    numbered by one task.  Larger inputs are range-partitioned on the sort
+    key and sorted inside each range; each row's position inside its range
+    comes from the partition-local id, and the ranges' cumulative sizes (one
+    small row per range) give the offsets.  The tagged rows are checkpointed
+    to the shared folder because range boundaries come from sampling and must
+    not be drawn twice.
     """
     spark = df.sparkSession
+    keys = _cols(order)
+    if small_rows and df.count() <= small_rows:
+        single = Window.orderBy(*keys)
+        return df.withColumn(name, (F.row_number().over(single) - 1 + start).cast("long"))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _cols(order)
     tagged = (df.repartitionByRange(n, *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn("_tid", F.monotonically_increasing_id())

@@ -66,10 +66,12 @@ def test_row_index_is_gap_free_and_layout_independent(spark, parts):
     rng = random.Random(parts)
     values = [(rng.choice([None, "a", "b", "c", "d"]), i) for i in range(500)]
     df = spark.createDataFrame(values, "k string, v int").repartition(parts)
-    indexed = with_row_index(df, [F.col("k").asc_nulls_first(), F.col("v").asc()], start=1).collect()
-    got = sorted((r.row_index, r.k, r.v) for r in indexed)
     expected = sorted(values, key=lambda x: (x[0] is not None, x[0] or "", x[1]))
-    assert [(i, k, v) for i, (k, v) in enumerate(expected, start=1)] == got
+    for small_rows in (None, 10_000):
+        indexed = with_row_index(df, [F.col("k").asc_nulls_first(), F.col("v").asc()], start=1,
+                                 small_rows=small_rows).collect()
+        got = sorted((r.row_index, r.k, r.v) for r in indexed)
+        assert [(i, k, v) for i, (k, v) in enumerate(expected, start=1)] == got
 
 
 def test_rank_all_and_top_k(spark):
