@@ -188,7 +188,7 @@ def micro_at_k(lists: DataFrame, train: DataFrame, test: DataFrame, ks: Sequence
     return _rows_per_k(stats, ks, fields)
 
 
-def mean_baseline_error(train: DataFrame, validation: DataFrame) -> DataFrame:
+def item_mean_error(train: DataFrame, validation: DataFrame) -> DataFrame:
     """Error of predicting each validation rating by its item's mean training rating."""
     means = train.groupBy("item").agg(F.avg("rating").alias("_pred"))
     scored = validation.join(means, "item")
@@ -276,7 +276,7 @@ def item_based_evaluate_micro_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def item_mean_rmse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pipe = _pipeline(spark, tables_dir, "item_mean_rmse")
-    return mean_baseline_error(pipe.train(), pipe.part("validation"))
+    return item_mean_error(pipe.train(), pipe.part("validation"))
 
 
 def serve_item_based_job(spark: SparkSession, tables_dir: str, names: DataFrame | None = None,
@@ -299,7 +299,7 @@ def serve_item_based_job(spark: SparkSession, tables_dir: str, names: DataFrame
     return decode(served, pipe.users(), pipe.meals(), names).select("user_id", "pos", "meal_id", "meal_name")
 
 
-# --- reference SQL ----------------------------------------------------------------------
+# --- the same results in DuckDB SQL ------------------------------------------------------
 
 _SPLIT_CTE = f"WITH s AS ({TIME_SPLIT_SQL}), tr AS (SELECT \"user\", item, rating FROM s WHERE part = 'train')"
 

@@ -128,10 +128,11 @@ def _blank_trim(col: Column) -> Column:
 
 
 def daypart(hour: Column, minute: Column) -> Column:
-    """Day-part label from hour and minute, with the bands as originally written.
+    """Day-part label from hour and minute, first matching band wins.
 
-    The first band covers only 06:00-06:30 and dusk ends at 19:30; anything
-    unmatched (including the small hours) is evening.
+    late_night 06:00-06:30, morning to 11:30, noon to 13:59, afternoon to
+    17:59, dusk to 19:30, evening otherwise; so the small hours count as
+    evening and late night is only the first half hour after six.
     """
     return (F.when((hour == 6) & (minute <= 30), "late_night")
              .when(((hour >= 6) & (hour < 11)) | ((hour == 11) & (minute <= 30)), "morning")

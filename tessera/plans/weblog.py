@@ -352,7 +352,7 @@ def pagination_counts(hits: DataFrame, patterns: Sequence[str] = DEFAULT_PAGE_PA
 
 
 def pagination_sql(patterns: Sequence[str] = DEFAULT_PAGE_PATTERNS) -> str:
-    """Reference SQL for :func:`pagination_counts` with the given patterns."""
+    """DuckDB SQL computing the same rows as :func:`pagination_counts` for the given patterns."""
     unique = list(dict.fromkeys(patterns))
     values = ", ".join("('" + p.replace("'", "''") + "')" for p in unique)
     return (f"SELECT p.pattern, count(h.visiturl) AS count_num FROM (VALUES {values}) AS p(pattern) "
@@ -512,7 +512,7 @@ def source_codes_job(spark: SparkSession, tables_dir: str,
 
 
 def hits_by_daypart(hits: DataFrame) -> DataFrame:
-    """Hits per part of the day of ``time_format`` (``yyyy-MM-dd HH:mm:ss``), bands as originally written."""
+    """Hits per part of the day of ``time_format`` (``yyyy-MM-dd HH:mm:ss``), bands as in :func:`daypart`."""
     clock = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 0)
     hour = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 1).try_cast("int")
     minute = F.regexp_extract(F.col("time_format"), "^\\S+ ([0-9]{1,2}):([0-9]{1,2})", 2).try_cast("int")

@@ -103,9 +103,9 @@ def test_micro_f1_is_null_without_hits(spark, train):
     assert row.recall == 0 and row.precision == 0 and row.f1 is None
 
 
-def test_item_mean_baseline(spark, train):
+def test_item_mean_error(spark, train):
     validation = spark.createDataFrame([(3, CODE["A"], 5.0), (1, 9, 3.0)], "user int, item int, rating double")
-    row = recommend.mean_baseline_error(train, validation).first()
+    row = recommend.item_mean_error(train, validation).first()
     assert row.pairs == 1 and row.mse == pytest.approx(0.25) and row.rmse == pytest.approx(0.5)
 
 
