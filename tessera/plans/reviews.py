@@ -202,10 +202,11 @@ def meal_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_menu(reviews: DataFrame, menu: DataFrame) -> DataFrame:
     """Every review with its meal's name and category (null for unknown meals).
 
-    The menu is a fixed-size dimension, so it is broadcast.
+    The menu is a dimension; adaptive execution broadcasts it when its
+    measured size is small and shuffles both sides otherwise.
     """
     dim = menu.select("meal_id", "meal_name", "category")
-    return (reviews.join(F.broadcast(dim), "meal_id", "left")
+    return (reviews.join(dim, "meal_id", "left")
                    .select("user_id", "meal_id", "rating", "review_time", "meal_name", "category"))
 
 
@@ -241,7 +242,7 @@ def unreviewed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_meals(reviews: DataFrame, menu: DataFrame) -> DataFrame:
     """Reviews whose meal id is missing from the menu."""
-    return (reviews.join(F.broadcast(menu.select("meal_id")), "meal_id", "left_anti")
+    return (reviews.join(menu.select("meal_id"), "meal_id", "left_anti")
                    .select("user_id", "meal_id", "rating", "review", "review_time"))
 
 
