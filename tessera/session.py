@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # remove lineage-cut files once the DataFrames that wrote them are gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
