@@ -103,7 +103,7 @@ LAYOUT_COLUMNS = ["bucket", "symbol", "trade_date", "open", "close"]
 def layout_by_year_job(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2013, 2014, 2015),
                        output_dir: str | None = None) -> DataFrame:
     """Write quotes in one folder per listed year and one ``other`` folder, all columns kept."""
-    out = output_dir or run_dir(spark, "quotes_layout_by_year")
+    out = run_dir(spark, "quotes_layout_by_year", output_dir)
     quotes = read_quotes(spark, tables_dir).withColumn("bucket", year_bucket(trading_day(), years))
     write_buckets(quotes, "bucket", f"{out}/quotes_by_year")
     schema = columns("symbol string, trade_date string, open double, close double, bucket string")

@@ -338,7 +338,7 @@ def time_split(encoded: DataFrame, cuts: tuple[float, float] = (0.8, 0.9), disjo
 
 
 class ReviewPipeline:
-    """The cleaning stages over one review table, each persisted once under ``root``.
+    """The cleaning stages over one review table, each persisted once in a new folder under ``root``.
 
     A stage already written by another job of this application for the same
     input folder is read from there, except the stages named in ``fresh``,
@@ -349,7 +349,7 @@ class ReviewPipeline:
                  fresh: Sequence[str] = ()):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = root or run_dir(spark, "reviews_pipeline")
+        self.root = run_dir(spark, "stages", root)
         self.fresh = set(fresh)
         self._cache: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}

@@ -62,7 +62,7 @@ SELECT *, CASE WHEN contains(page, '_') THEN regexp_replace(page, '_[^_]*\\z', '
 
 def parse_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse view lines; write the parsed rows and quarantine the short lines."""
-    out = output_dir or run_dir(spark, "viewlog_parse")
+    out = run_dir(spark, "viewlog_parse", output_dir)
     lines = read_view_lines(spark, tables_dir)
     quarantined_views(lines).write.mode("overwrite").text(f"{out}/quarantine")
     parse(lines).write.mode("overwrite").parquet(f"{out}/parsed")

@@ -50,7 +50,8 @@ def hit_day(col: str = "time_stamp") -> Column:
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    return output_dir or run_dir(spark, job)
+    """A fresh folder for this run, under ``output_dir`` when one is given."""
+    return run_dir(spark, job, output_dir)
 
 
 def _share_report(kept: DataFrame, key: Column, key_name: str, digits: int = 4) -> DataFrame:
@@ -477,7 +478,7 @@ FROM site_hits
 def load_table_job(spark: SparkSession, tables_dir: str, database: str = "law", table: str = "law",
                    location: str | None = None) -> DataFrame:
     """Create the web-log database and table, overwrite it from the hit log and read it back."""
-    base = location or f"{run_dir(spark, 'weblog_load_table').rsplit('/', 1)[0]}/warehouse/{database}.db"
+    base = location or f"{run_dir(spark, 'weblog_load_table').rsplit('/', 2)[0]}/warehouse/{database}.db"
     catalog.create_database(spark, database, base)
     catalog.create_table(spark, database, table, HITS_SCHEMA, location=f"{base}/{table}")
     catalog.overwrite_table(read_hits(spark, tables_dir), database, table)

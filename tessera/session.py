@@ -60,10 +60,16 @@ def work_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark)
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique output folder for one run of ``job``."""
+def run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A new, uniquely named output folder for one run of ``job``.
+
+    It lies under ``parent`` when given, else under the shared work folder.
+    Jobs only ever overwrite inside such a fresh folder, so nothing that
+    existed before the run is replaced.
+    """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{work_root(spark)}/tessera-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    base = parent.rstrip("/") if parent else f"{work_root(spark)}/tessera-runs"
+    return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
