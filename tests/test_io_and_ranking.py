@@ -103,3 +103,21 @@ def test_delimited_reader_casts_by_position(spark, tmp_path):
 def test_socket_source_declares_its_schema(spark):
     df = stream_socket(spark, "localhost", 9)
     assert df.isStreaming and df.columns == ["value", "timestamp"]
+
+
+def test_registered_recode_runs_in_sql(spark):
+    from tessera.functions.sql import register_recode
+    register_recode(spark, "gender_code", {"M": 0, "F": 1, "it's": 2, "back\\slash": 3})
+    row = spark.sql("SELECT gender_code('M') a, gender_code('F') b, gender_code('x') c, gender_code(NULL) d, "
+                    "gender_code('it''s') e, gender_code('back\\\\slash') f").first()
+    assert tuple(row) == (0, 1, None, None, 2, 3)
+
+
+def test_zip_rows_pairs_by_position(spark):
+    from tessera.operators.joins import zip_rows
+    a = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string")
+    b = spark.createDataFrame([("z",), ("x",), ("y",)], "v string")
+    got = sorted((r.k, r.v, r.v_b) for r in zip_rows(a, b, ["k"], ["v"]).collect())
+    assert got == [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")]
+    with pytest.raises(ValueError):
+        zip_rows(a, b.limit(2), ["k"], ["v"])
