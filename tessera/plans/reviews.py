@@ -39,8 +39,8 @@ def read_menu(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_date(col: str = "review_time") -> Column:
-    """UTC calendar date of an epoch-second time."""
-    return F.to_date(F.timestamp_seconds(F.col(col)))
+    """UTC calendar date of an epoch-second time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400)).cast("int"))
 
 
 # --- profiling --------------------------------------------------------------------------
@@ -161,7 +161,8 @@ def duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def returning_reviewers(reviews: DataFrame, first: str = "2026-05", second: str = "2026-06") -> DataFrame:
     """Users with at least one review in each of two calendar months (``yyyy-MM``)."""
-    month = F.date_format(review_date(), "yyyy-MM")
+    day = review_date()
+    month = F.format_string("%04d-%02d", F.year(day), F.month(day))
     return (reviews.where(F.col("review_time").isNotNull())
                    .groupBy("user_id")
                    .agg(F.count_if(month == F.lit(first)).alias("_a"), F.count_if(month == F.lit(second)).alias("_b"))

@@ -45,8 +45,8 @@ def type_prefix(n: int, col: str = "page_type") -> Column:
 
 
 def hit_day(col: str = "time_stamp") -> Column:
-    """UTC calendar date of an epoch-millisecond timestamp."""
-    return F.to_date(F.timestamp_millis(F.col(col)))
+    """UTC calendar date of an epoch-millisecond timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(col) / F.lit(86_400_000)).cast("int"))
 
 
 def _out(spark: SparkSession, output_dir: str | None, job: str) -> str:

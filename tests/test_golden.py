@@ -222,3 +222,15 @@ def test_day_parts_skip_malformed_times(spark):
     views = spark.createDataFrame([("1", "c", "/p", "u", t, "d") for t in ("8:xx:00", "0800", "")],
                                   ",".join(f"{c} string" for c in viewlog.VIEW_FIELDS))
     assert viewlog.daypart_counts(views).count() == 0
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    from tessera.plans import weblog
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 2023-11-15 00:30:00 UTC is still 2023-11-14 in Los Angeles
+        row = spark.createDataFrame([(1700008200000, 1700008200)], "ms bigint, s bigint").select(
+            weblog.hit_day("ms").alias("d1"), reviews.review_date("s").alias("d2")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(row.d1) == str(row.d2) == "2023-11-15"
