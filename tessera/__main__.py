@@ -36,12 +36,15 @@ JOBS = {
     "reviews_duplicate_rows": reviews.duplicate_rows_job, "reviews_keep_latest": reviews.keep_latest_job,
     "user_dictionary": reviews.user_dictionary_job, "meal_dictionary": reviews.meal_dictionary_job,
     "reviews_encode": reviews.encode_job, "reviews_time_split": reviews.time_split_job,
+    "reviews_time_split_disjoint": reviews.time_split_disjoint_job,
     "test_minus_validation": reviews.test_minus_validation_job,
     "returning_reviewers": reviews.returning_reviewers_job, "user_meal_lists": reviews.meal_lists_job,
     "reviews_with_menu": reviews.with_menu_job, "menu_unreviewed": reviews.unreviewed_job,
     "unknown_meal_reviews": reviews.unknown_meals_job, "menu_review_coverage": reviews.review_coverage_job,
     "item_similarity": recommend.item_similarity_job, "user_similarity": recommend.user_similarity_job,
     "item_based_lists": recommend.item_based_lists_job, "user_based_lists": recommend.user_based_lists_job,
+    "item_based_lists_distinct": recommend.item_based_lists_distinct_job,
+    "serve_item_based_strict": recommend.serve_item_based_strict_job,
     "item_based_evaluate": recommend.item_based_evaluate_job, "user_based_evaluate": recommend.user_based_evaluate_job,
     "item_based_evaluate_micro": recommend.item_based_evaluate_micro_job,
     "item_mean_rmse": recommend.item_mean_rmse_job, "serve_item_based": recommend.serve_item_based_job,

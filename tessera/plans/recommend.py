@@ -67,10 +67,14 @@ def user_similarity(train: DataFrame, min_rated: int = 1) -> DataFrame:
     return similarity(activity_filter(train, "user", min_rated), via="item", node="user")
 
 
-def item_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: int = 50) -> DataFrame:
+def item_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: int = 50,
+                    distinct: bool = False) -> DataFrame:
     """Per user, the top ``n`` candidates: one per (rated row, neighbour), scored by that similarity.
 
-    Repeats and already-rated items stay.  Order: score descending, item ascending.
+    Repeats and already-rated items stay.  Order: score descending, item
+    ascending.  With ``distinct`` each item appears once, at its best score;
+    neighbour pruning stays exact for that list too, because every item cut
+    from a rated item's neighbours is preceded by ``n`` distinct items.
     """
     rated = (activity_filter(train, "user", min_rated)
              .groupBy("user", "item").agg(F.count(F.lit(1)).alias("_m")))
@@ -78,6 +82,8 @@ def item_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: in
     cands = (rated.join(neighbours, rated["item"] == neighbours["src"])
                   .select("user", F.col("dst").alias("item"), F.col("sim").alias("score"),
                           F.explode(F.sequence(F.lit(1), F.least(F.col("_m"), F.lit(n)).cast("int"))).alias("_copy")))
+    if distinct:
+        cands = cands.groupBy("user", "item").agg(F.max("score").alias("score"))
     ranked = top_n_per_group(cands, ["user"], [F.col("score").desc(), F.col("item").asc()], n)
     return ranked.select("user", F.col("pos").cast("int").alias("pos"), "item", "score")
 
@@ -98,17 +104,22 @@ def user_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: in
     return ranked.select("user", F.col("pos").cast("int").alias("pos"), "item", "score")
 
 
-def serve(lists: DataFrame, train: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+def serve(lists: DataFrame, train: DataFrame, k: int = 10, users: DataFrame | None = None,
+          strict: bool = False) -> DataFrame:
     """Each user's first ``k`` list entries after removing one occurrence per rated row.
 
     Users are those with a list and training rows (or the given ``users``).
-    A rated item can still be served if it occurs more often than it was rated.
+    A rated item can still be served if it occurs more often than it was
+    rated; with ``strict`` every entry of a rated item is removed.
     """
     raters = train.select("user").distinct()
     chosen = lists.join(raters, "user", "left_semi")
     if users is not None:
         chosen = chosen.join(users.select("user").distinct(), "user", "left_semi")
-    kept = remove_one_per_match(chosen, train.select("user", "item"), ["user"], "item", "pos")
+    if strict:
+        kept = chosen.join(train.select("user", "item").distinct(), ["user", "item"], "left_anti")
+    else:
+        kept = remove_one_per_match(chosen, train.select("user", "item"), ["user"], "item", "pos")
     served = top_n_per_group(kept.withColumnRenamed("pos", "_list_pos"), ["user"], [F.col("_list_pos").asc()], k)
     return served.select("user", F.col("pos").cast("int").alias("pos"), "item")
 
@@ -223,6 +234,12 @@ class RecommenderPipeline(ReviewPipeline):
         return self._persist(f"item_based_lists_min{min_rated}_top{n}",
                              lambda: item_candidates(self.train(), self.item_similarity(), min_rated, n), LIST_SCHEMA)
 
+    def item_lists_distinct(self, min_rated: int = 1, n: int = 50) -> DataFrame:
+        """Item-based lists with each item once, at its best score."""
+        return self._persist(f"item_based_lists_distinct_min{min_rated}_top{n}",
+                             lambda: item_candidates(self.train(), self.item_similarity(), min_rated, n, distinct=True),
+                             LIST_SCHEMA)
+
     def user_lists(self, min_rated: int = 1, n: int = 50) -> DataFrame:
         return self._persist(f"user_based_lists_min{min_rated}_top{n}",
                              lambda: user_candidates(self.train(), self.user_similarity(min_rated), min_rated, n),
@@ -279,8 +296,20 @@ def item_mean_rmse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_mean_error(pipe.train(), pipe.part("validation"))
 
 
+def item_based_lists_distinct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item-based lists keeping each item once at its best score (top 50 per user), stored."""
+    fresh = ["item_based_lists_distinct_min1_top50"]
+    return _pipeline(spark, tables_dir, "item_based_lists_distinct", fresh).item_lists_distinct()
+
+
+def serve_item_based_strict_job(spark: SparkSession, tables_dir: str, names: DataFrame | None = None,
+                                k: int = 10) -> DataFrame:
+    """Serve stored item-based lists with every already-rated meal removed, decoded with names."""
+    return serve_item_based_job(spark, tables_dir, names, k, strict=True)
+
+
 def serve_item_based_job(spark: SparkSession, tables_dir: str, names: DataFrame | None = None,
-                         k: int = 10, users: Sequence[str] | None = None) -> DataFrame:
+                         k: int = 10, users: Sequence[str] | None = None, strict: bool = False) -> DataFrame:
     """Serve stored item-based lists minus rated meals, decoded to meal ids and names.
 
     ``names`` is the operational meal table (``meal_id``, ``meal_name``),
@@ -294,7 +323,7 @@ def serve_item_based_job(spark: SparkSession, tables_dir: str, names: DataFrame
     chosen = None
     if users:
         chosen = pipe.users().where(F.col("user_id").isin(list(users))).select(F.col("code").alias("user"))
-    served = serve(stored, pipe.train(), k, chosen)
+    served = serve(stored, pipe.train(), k, chosen, strict)
     names = names if names is not None else read_menu(spark, tables_dir)
     return decode(served, pipe.users(), pipe.meals(), names).select("user_id", "pos", "meal_id", "meal_name")
 
@@ -391,3 +420,26 @@ SELECT ud.user_id, r.pos, md.meal_id, mm.meal_name
 FROM r JOIN ud ON r."user" = ud.code JOIN md ON r.item = md.code LEFT JOIN meal_menu mm ON mm.meal_id = md.meal_id
 WHERE r.pos <= 10
 """
+
+ITEM_BASED_LISTS_DISTINCT_SQL = f"""
+WITH sim AS ({ITEM_SIMILARITY_SQL}), {_SPLIT_CTE[5:]},
+c AS (SELECT tr."user", sim.dst AS item, max(sim.sim) AS score FROM tr JOIN sim ON tr.item = sim.src GROUP BY 1, 2),
+r AS (SELECT "user", CAST(row_number() OVER (PARTITION BY "user" ORDER BY score DESC, item) AS INTEGER) AS pos,
+             item, score FROM c)
+SELECT * FROM r WHERE pos <= 50
+"""
+
+SERVE_ITEM_BASED_STRICT_SQL = f"""
+WITH l AS ({ITEM_BASED_LISTS_SQL}), {_SPLIT_CTE[5:]},
+k AS (SELECT l."user", l.item, l.pos FROM l WHERE l."user" IN (SELECT "user" FROM tr)
+      AND NOT EXISTS (SELECT 1 FROM tr WHERE tr."user" = l."user" AND tr.item = l.item)),
+r AS (SELECT "user", item, CAST(row_number() OVER (PARTITION BY "user" ORDER BY pos) AS INTEGER) AS pos FROM k),
+clean AS (SELECT user_id, meal_id FROM (
+    SELECT *, max(review_time) OVER (PARTITION BY user_id, meal_id) AS latest FROM meal_reviews
+    WHERE review_time IS NOT NULL) WHERE review_time = latest),
+ud AS (SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT user_id FROM clean)),
+md AS (SELECT meal_id, CAST(row_number() OVER (ORDER BY meal_id) - 1 AS INTEGER) AS code FROM (SELECT DISTINCT meal_id FROM clean))
+SELECT ud.user_id, r.pos, md.meal_id, mm.meal_name
+FROM r JOIN ud ON r."user" = ud.code JOIN md ON r.item = md.code LEFT JOIN meal_menu mm ON mm.meal_id = md.meal_id
+WHERE r.pos <= 10
+"""

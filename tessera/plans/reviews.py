@@ -452,20 +452,32 @@ def encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_encode"), fresh=fresh).encoded()
 
 
-TIME_SPLIT_SQL = f"""
+def _time_split_sql(test_from: str) -> str:
+    return f"""
 WITH e AS ({ENCODE_SQL}),
 i AS (SELECT *, row_number() OVER (ORDER BY time, "user", item, rating) AS i, count(*) OVER () AS n FROM e),
 b AS (SELECT *, CAST(floor(n * 8 / 10) AS BIGINT) AS p1, CAST(floor(n * 9 / 10) AS BIGINT) AS p2 FROM i)
 SELECT 'train' AS part, "user", item, rating FROM b WHERE i < p1
 UNION ALL SELECT 'validation', "user", item, rating FROM b WHERE i >= p1 AND i < p2
-UNION ALL SELECT 'test', "user", item, rating FROM b WHERE i >= p1
+UNION ALL SELECT 'test', "user", item, rating FROM b WHERE i >= {test_from}
 """
 
 
+TIME_SPLIT_SQL = _time_split_sql("p1")
+TIME_SPLIT_DISJOINT_SQL = _time_split_sql("p2")
+
+
 def time_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_time_split"), fresh=["split"]).split()
 
 
+def time_split_disjoint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time split whose test set starts at the second cut, so it shares no row position with validation."""
+    pipe = ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_time_split_disjoint"))
+    return time_split(pipe.encoded(), disjoint=True)
+
+
+
 def test_minus_validation(test: DataFrame, validation: DataFrame) -> DataFrame:
     """Test rows equal to no validation row, duplicates otherwise kept."""
     return subtract_keep_duplicates(test, validation, ["user", "item", "rating"])

@@ -234,3 +234,13 @@ def test_days_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(row.d1) == str(row.d2) == "2023-11-15"
+
+
+def test_strict_serving_and_distinct_lists(train):
+    lists = item_candidates(train, item_similarity(train))
+    assert _lists(serve(lists, train, k=10, strict=True)) == {1: "D", 2: "C C D", 3: "A C"}
+    distinct = _lists(item_candidates(train, item_similarity(train), distinct=True))
+    assert distinct == {1: "A B C D", 2: "A B C D", 3: "A C B D"}
+    for n in (1, 2, 3):
+        pruned = _lists(item_candidates(train, item_similarity(train), n=n, distinct=True))
+        assert pruned == {u: " ".join(v.split()[:n]) for u, v in distinct.items()}
