@@ -39,7 +39,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     A cluster names the shared folder in ``spark.checkpoint.dir``; that value
     is always used as given.  Without it, an existing checkpoint directory's
-    parent is reused, and only as a last resort a new scratch folder is made.
+    parent is reused; a new scratch folder is made only in local mode, since
+    executors on other machines could not read a folder local to the driver.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -50,6 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)")
     scratch = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(scratch)
     return scratch
