@@ -22,10 +22,12 @@ def parity_bucket(key: Column) -> Column:
 def write_buckets(df: DataFrame, bucket: str, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write one folder per bucket value (``bucket=<value>``), all columns kept.
 
-    Rows are first clustered by bucket so each task writes few files.
+    Buckets are few (two parities, a handful of years), so the input tasks
+    write directly, each at most one file per bucket it holds; clustering by
+    the bucket column first would funnel the whole table through as many
+    tasks as there are buckets.
     """
-    (df.repartition(bucket)
-       .write.mode(mode).format(fmt).partitionBy(bucket).save(path))
+    df.write.mode(mode).format(fmt).partitionBy(bucket).save(path)
 
 
 def resize(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
