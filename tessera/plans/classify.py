@@ -17,7 +17,7 @@ from tessera.functions.parsing import DECIMAL_TEXT
 from tessera.operators.cumulative import running_totals
 from tessera.schemas import columns
 from tessera.session import run_dir
-from tessera.sources.files import read_table
+from tessera.sources.files import read_checked, read_table, write_checked
 
 POINTS_SCHEMA = columns("point_id bigint, line string")
 _NON_NEGATIVE = r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -46,6 +46,20 @@ def accuracy(predictions: DataFrame, prediction: str = "prediction", label: str
 
 # --- naive Bayes on count points --------------------------------------------------------
 
+CHECKED_COUNT_SCHEMA = columns("point_id bigint, line string, _ok boolean, label double, values array<double>")
+
+
+def count_points_checked(points: DataFrame, n_features: int = 8) -> DataFrame:
+    """Every line with ``_ok`` and, for valid lines, ``label`` and feature ``values``."""
+    label_text = F.substring_index("line", ",", 1)
+    fields = F.split(F.expr("substring(line, instr(line, ',') + 1)"), " ", -1)
+    ok = F.coalesce((F.instr("line", ",") > 0) & label_text.rlike(_NON_NEGATIVE) & (F.size(fields) == n_features)
+                    & F.forall(fields, lambda x: x.rlike(_NON_NEGATIVE)), F.lit(False))
+    return points.select("point_id", "line", ok.alias("_ok"),
+                         F.when(ok, label_text.try_cast("double")).alias("label"),
+                         F.when(ok, F.transform(fields, lambda x: x.try_cast("double"))).alias("values"))
+
+
 def parse_count_points(points: DataFrame, n_features: int = 8) -> tuple[DataFrame, DataFrame]:
     """``label,f1 f2 ... fn`` lines with exactly ``n`` blank-separated non-negative numbers.
 
@@ -66,10 +80,10 @@ def parse_count_points(points: DataFrame, n_features: int = 8) -> tuple[DataFram
 def naive_bayes_job(spark: SparkSession, tables_dir: str, seed: int = 11, smoothing: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes on a 60/40 split: train rows, test rows and test accuracy."""
     out = run_dir(spark, "nb_train_evaluate")
-    valid, bad = parse_count_points(read_points(spark, tables_dir, "nb_points"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/points")
-    points = spark.read.parquet(f"{out}/points")
+    checked = count_points_checked(read_points(spark, tables_dir, "nb_points"))
+    write_checked(checked, F.col("_ok"), f"{out}/points")
+    points = (read_checked(spark, f"{out}/points", CHECKED_COUNT_SCHEMA)
+              .select("point_id", "label", array_to_vector("values").alias("features")))
     train, test = split_by_key(points, "point_id", TRAIN_SHARE_NB, seed)
     model = NaiveBayes(smoothing=smoothing, modelType="multinomial").fit(train)
     scored = model.transform(test)
@@ -110,10 +124,17 @@ FROM n WHERE list_sum(v) <> 0
 def lr_points_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean labelled points and write the cleaned lines as one text output."""
     out = run_dir(spark, "lr_points_clean")
-    cleaned, bad = clean_points(read_points(spark, tables_dir, "lr_points"))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
-    written = spark.read.schema(POINTS_SCHEMA).parquet(f"{out}/cleaned")
+    points = read_points(spark, tables_dir, "lr_points")
+    fields = F.split("line", ",", -1)
+    ok = F.coalesce(F.forall(fields, lambda x: x.rlike(DECIMAL_TEXT)), F.lit(False))
+    nums = F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))
+    total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
+    whole = F.concat_ws(",", F.transform(nums, lambda x: x.cast("bigint").cast("string")))
+    checked = (points.withColumn("_ok", ok)
+                     .where(~F.col("_ok") | (total != 0))
+                     .select("point_id", F.when(F.col("_ok"), whole).otherwise(F.col("line")).alias("line"), "_ok"))
+    write_checked(checked, F.col("_ok"), f"{out}/points")
+    written = read_checked(spark, f"{out}/points", columns("point_id bigint, line string, _ok boolean")).drop("_ok")
     written.select("line").write.mode("overwrite").text(f"{out}/lines")
     return written
 

@@ -16,9 +16,11 @@ from tessera.functions.text import split_keep_inner, strip_last_segment
 from tessera.operators.ranking import materialize, top_k
 from tessera.schemas import columns
 from tessera.session import run_dir
-from tessera.sources.files import read_table
+from tessera.sources.files import read_checked, read_table, write_checked
 
 VIEW_FIELDS = ["view_id", "channel", "page", "user", "view_time", "view_date"]
+LINES_SCHEMA = columns("line string, view_id string, channel string, page string, user string, view_time string, "
+                       "view_date string, canonical_page string")
 PARSED_SCHEMA = columns("view_id string, channel string, page string, user string, view_time string, "
                         "view_date string, canonical_page string")
 
@@ -61,12 +63,15 @@ SELECT *, CASE WHEN contains(page, '_') THEN regexp_replace(page, '_[^_]*\\z', '
 
 
 def parse_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse view lines; write the parsed rows and quarantine the short lines."""
+    """Parse view lines in one pass: parsed rows and quarantined short lines go to sibling folders."""
     out = run_dir(spark, "viewlog_parse", output_dir)
-    lines = read_view_lines(spark, tables_dir)
-    quarantined_views(lines).write.mode("overwrite").text(f"{out}/quarantine")
-    parse(lines).write.mode("overwrite").parquet(f"{out}/parsed")
-    return spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
+    f = _fields(read_view_lines(spark, tables_dir))
+    ok = F.size("_f") >= 6
+    rows = f.select("line", ok.alias("_ok"),
+                    *[F.when(ok, F.col("_f")[i]).alias(name) for i, name in enumerate(VIEW_FIELDS)])
+    rows = rows.withColumn("canonical_page", strip_last_segment(F.col("page"), "_"))
+    write_checked(rows, F.col("_ok"), f"{out}/lines")
+    return read_checked(spark, f"{out}/lines", LINES_SCHEMA).drop("line")
 
 
 def heavy_users(views: DataFrame, more_than: int = 50) -> DataFrame:

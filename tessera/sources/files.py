@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.session import table_path
 
@@ -118,6 +118,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
             .csv(path))
 
 
+def write_checked(rows: DataFrame, ok: Column, path: str) -> None:
+    """Write rows in one pass: those where ``ok`` holds under ``status=parsed``, the rest under
+    ``status=quarantine``.  Read one side back with :func:`read_checked`.
+    """
+    (rows.withColumn("status", F.when(ok, F.lit("parsed")).otherwise(F.lit("quarantine")))
+         .write.mode("overwrite").partitionBy("status").parquet(path))
+
+
+def read_checked(spark: SparkSession, path: str, schema: StructType, status: str = "parsed") -> DataFrame:
+    """One side of :func:`write_checked`'s output (empty when no row had that status)."""
+    full = StructType(schema.fields + [StructField("status", StringType(), True)])
+    return spark.read.schema(full).parquet(path).where(F.col("status") == status).drop("status")
+
+
 def write_sequence(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write (text key, integer value) pairs as a Hadoop sequence file.
 

@@ -121,3 +121,14 @@ def test_zip_rows_pairs_by_position(spark):
     assert got == [(1, "a", "x"), (2, "b", "y"), (3, "c", "z")]
     with pytest.raises(ValueError):
         zip_rows(a, b.limit(2), ["k"], ["v"])
+
+
+def test_checked_write_splits_rows_in_one_pass(spark, tmp_path):
+    from tessera.sources.files import read_checked, write_checked
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "id int, v string")
+    write_checked(df, F.col("v").isNotNull(), str(tmp_path / "all"))
+    schema = columns("id int, v string")
+    assert sorted(r.id for r in read_checked(spark, str(tmp_path / "all"), schema).collect()) == [1, 3]
+    assert [r.id for r in read_checked(spark, str(tmp_path / "all"), schema, "quarantine").collect()] == [2]
+    write_checked(df.where("v IS NOT NULL"), F.col("v").isNotNull(), str(tmp_path / "clean"))
+    assert read_checked(spark, str(tmp_path / "clean"), schema, "quarantine").count() == 0
