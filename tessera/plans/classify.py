@@ -51,13 +51,15 @@ CHECKED_COUNT_SCHEMA = columns("point_id bigint, line string, _ok boolean, label
 
 def count_points_checked(points: DataFrame, n_features: int = 8) -> DataFrame:
     """Every line with ``_ok`` and, for valid lines, ``label`` and feature ``values``."""
-    label_text = F.substring_index("line", ",", 1)
-    fields = F.split(F.expr("substring(line, instr(line, ',') + 1)"), " ", -1)
+    staged = points.select("point_id", "line", F.substring_index("line", ",", 1).alias("_label"),
+                           F.split(F.expr("substring(line, instr(line, ',') + 1)"), " ", -1).alias("_fields"))
+    label_text, fields = F.col("_label"), F.col("_fields")
     ok = F.coalesce((F.instr("line", ",") > 0) & label_text.rlike(_NON_NEGATIVE) & (F.size(fields) == n_features)
                     & F.forall(fields, lambda x: x.rlike(_NON_NEGATIVE)), F.lit(False))
-    return points.select("point_id", "line", ok.alias("_ok"),
-                         F.when(ok, label_text.try_cast("double")).alias("label"),
-                         F.when(ok, F.transform(fields, lambda x: x.try_cast("double"))).alias("values"))
+    checked = staged.withColumn("_ok", ok)
+    return checked.select("point_id", "line", "_ok",
+                          F.when(F.col("_ok"), label_text.try_cast("double")).alias("label"),
+                          F.when(F.col("_ok"), F.transform(fields, lambda x: x.try_cast("double"))).alias("values"))
 
 
 def parse_count_points(points: DataFrame, n_features: int = 8) -> tuple[DataFrame, DataFrame]:
@@ -124,14 +126,15 @@ FROM n WHERE list_sum(v) <> 0
 def lr_points_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean labelled points and write the cleaned lines as one text output."""
     out = run_dir(spark, "lr_points_clean")
-    points = read_points(spark, tables_dir, "lr_points")
-    fields = F.split("line", ",", -1)
+    points = read_points(spark, tables_dir, "lr_points").withColumn("_fields", F.split("line", ",", -1))
+    fields = F.col("_fields")
     ok = F.coalesce(F.forall(fields, lambda x: x.rlike(DECIMAL_TEXT)), F.lit(False))
-    nums = F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))
+    staged = points.withColumn("_ok", ok).withColumn(
+        "_nums", F.when(F.col("_ok"), F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))))
+    nums = F.col("_nums")
     total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
     whole = F.concat_ws(",", F.transform(nums, lambda x: x.cast("bigint").cast("string")))
-    checked = (points.withColumn("_ok", ok)
-                     .where(~F.col("_ok") | (total != 0))
+    checked = (staged.where(~F.col("_ok") | (total != 0))
                      .select("point_id", F.when(F.col("_ok"), whole).otherwise(F.col("line")).alias("line"), "_ok"))
     write_checked(checked, F.col("_ok"), f"{out}/points")
     written = read_checked(spark, f"{out}/points", columns("point_id bigint, line string, _ok boolean")).drop("_ok")
