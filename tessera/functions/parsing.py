@@ -23,8 +23,10 @@ def is_decimal_text(col: Column) -> Column:
 
 
 def to_int(col: Column) -> Column:
+    """Text to int, null when it is not an int."""
     return col.try_cast("int")
 
 
 def to_double(col: Column) -> Column:
+    """Text to double, null when it is not a number."""
     return col.try_cast("double")

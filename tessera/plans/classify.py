@@ -25,6 +25,7 @@ TRAIN_SHARE_NB = 0.6
 
 
 def read_points(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A labelled-point table (``point_id``, raw ``line``) with its declared schema."""
     return read_table(spark, tables_dir, name, POINTS_SCHEMA)
 
 

@@ -11,6 +11,7 @@ from tessera.sources.files import read_table
 
 
 def read_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The basket table (``basket_id``, raw ``line``) with its declared schema."""
     return read_table(spark, tables_dir, "basket_lines", columns("basket_id bigint, line string"))
 
 
@@ -26,6 +27,7 @@ def fit_fp_growth(baskets: DataFrame, min_support: float = 0.2, min_confidence:
 
 
 def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
+    """Frequent item sets with their basket counts; items sorted by code point."""
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
@@ -37,8 +39,10 @@ def rules(model: FPGrowthModel, min_confidence: float = 0.8) -> DataFrame:
 
 
 def itemsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.2) -> DataFrame:
+    """Item sets held by at least ``min_support`` of all baskets, with their counts."""
     return frequent_itemsets(fit_fp_growth(read_baskets(spark, tables_dir), min_support))
 
 
 def rules_job(spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.8) -> DataFrame:
+    """Association rules with a single-item consequent and at least ``min_confidence``."""
     return rules(fit_fp_growth(read_baskets(spark, tables_dir), min_support, min_confidence), min_confidence)

@@ -26,6 +26,7 @@ QUOTES_SCHEMA = columns(
 
 
 def read_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily quotes with their declared schema."""
     return read_table(spark, tables_dir, "daily_quotes", QUOTES_SCHEMA)
 
 
@@ -64,6 +65,7 @@ FROM l WHERE prev_close IS NOT NULL
 
 
 def pct_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day fractional change of the close per symbol, zero and missing closes dropped first."""
     return pct_change(read_quotes(spark, tables_dir))
 
 
@@ -94,6 +96,7 @@ SELECT symbol, trade_date, forecast, actual FROM w WHERE i > 10
 
 
 def moving_average_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each day's open forecast as the mean of the previous ``n`` opens of the symbol."""
     return sma_forecast(read_quotes(spark, tables_dir), "open", n)
 
 
@@ -146,6 +149,7 @@ WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.symbol = r.symbol AND p.d = cal.d)
 
 
 def missing_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market trading days missing from a symbol's own date range."""
     return missing_days(read_quotes(spark, tables_dir))
 
 
@@ -171,4 +175,5 @@ FROM d GROUP BY 1, 2
 
 
 def yearly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and year: trading days, suspended days, and the range and mean of positive closes."""
     return yearly_summary(read_quotes(spark, tables_dir))

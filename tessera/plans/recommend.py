@@ -251,10 +251,12 @@ def _pipeline(spark: SparkSession, tables_dir: str, job: str, fresh: Sequence[st
 
 
 def item_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity of every pair of meals co-rated in training, both directions."""
     return _pipeline(spark, tables_dir, "item_similarity", ["item_similarity"]).item_similarity()
 
 
 def user_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similarity of every pair of users with a common meal in training, both directions."""
     return _pipeline(spark, tables_dir, "user_similarity", ["user_similarity_min1"]).user_similarity()
 
 
@@ -281,17 +283,20 @@ def item_based_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_based_evaluate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Macro recall and precision of the user-based lists, also written as text lines."""
     pipe = _pipeline(spark, tables_dir, "user_based_evaluate")
     result = macro_at_k(pipe.user_lists(), pipe.part("test")).cache()
     return _write_evaluation(result, f"{pipe.root}/evaluation")
 
 
 def item_based_evaluate_micro_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Micro recall, precision and F1 of the item-based lists at cut-offs 10 to 50."""
     pipe = _pipeline(spark, tables_dir, "item_based_evaluate_micro")
     return micro_at_k(pipe.item_lists(), pipe.train(), pipe.part("test"))
 
 
 def item_mean_rmse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of predicting validation ratings by each meal's mean training rating."""
     pipe = _pipeline(spark, tables_dir, "item_mean_rmse")
     return item_mean_error(pipe.train(), pipe.part("validation"))
 

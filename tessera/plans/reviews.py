@@ -67,6 +67,7 @@ FROM meal_reviews
 
 
 def profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row profile of the raw reviews: rows, users, meals, rating and time ranges."""
     return profile(read_reviews(spark, tables_dir))
 
 
@@ -79,6 +80,7 @@ HISTOGRAM_SQL = "SELECT rating, count(*) AS num FROM meal_reviews GROUP BY ratin
 
 
 def histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reviews per rating value (null ratings as one row)."""
     return histogram(read_reviews(spark, tables_dir))
 
 
@@ -99,10 +101,12 @@ SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY num DESC, meal_id) AS INT
 
 
 def top_users_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` users with most raw reviews."""
     return most_active(read_reviews(spark, tables_dir), "user_id", k)
 
 
 def top_meals_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` meals with most raw reviews."""
     return most_active(read_reviews(spark, tables_dir), "meal_id", k)
 
 
@@ -119,6 +123,7 @@ FROM meal_reviews WHERE review_time IS NOT NULL GROUP BY 1
 
 
 def per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reviews per UTC calendar day of their review time."""
     return per_day(read_reviews(spark, tables_dir))
 
 
@@ -134,6 +139,7 @@ SELECT user_id, meal_id, count(*) AS num FROM meal_reviews GROUP BY 1, 2 HAVING
 
 
 def duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User-meal pairs rated more than once, with how often."""
     return duplicate_keys(read_reviews(spark, tables_dir))
 
 
@@ -156,6 +162,7 @@ SELECT user_id, meal_id, rating, review_time FROM (
 
 
 def duplicate_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw review of the user-meal pairs rated more than once."""
     return duplicate_rows(read_reviews(spark, tables_dir))
 
 
@@ -179,6 +186,7 @@ HAVING count(*) FILTER (WHERE strftime(to_timestamp(review_time) AT TIME ZONE 'U
 
 def returning_reviewers_job(spark: SparkSession, tables_dir: str, first: str = "2026-05",
                             second: str = "2026-06") -> DataFrame:
+    """Users with reviews in both of two calendar months."""
     return returning_reviewers(read_reviews(spark, tables_dir), first, second)
 
 
@@ -195,6 +203,7 @@ def meal_lists(reviews: DataFrame) -> DataFrame:
 
 
 def meal_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, every rated meal in code-point order, repeats kept."""
     return meal_lists(read_reviews(spark, tables_dir))
 
 
@@ -218,6 +227,7 @@ FROM meal_reviews r LEFT JOIN meal_menu m ON r.meal_id = m.meal_id
 
 
 def with_menu_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw review with its meal's name and category (null for unknown meals)."""
     return with_menu(read_reviews(spark, tables_dir), read_menu(spark, tables_dir))
 
 
@@ -238,6 +248,7 @@ WHERE NOT EXISTS (SELECT 1 FROM meal_reviews r WHERE r.meal_id = m.meal_id)
 
 
 def unreviewed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu meals that no review mentions."""
     return unreviewed(read_menu(spark, tables_dir), read_reviews(spark, tables_dir))
 
 
@@ -254,6 +265,7 @@ WHERE NOT EXISTS (SELECT 1 FROM meal_menu m WHERE m.meal_id = r.meal_id)
 
 
 def unknown_meals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw reviews whose meal is missing from the menu."""
     return unknown_meals(read_reviews(spark, tables_dir), read_menu(spark, tables_dir))
 
 
@@ -279,6 +291,7 @@ FROM meal_menu m FULL JOIN (SELECT meal_id, count(*) AS reviews, avg(rating) AS
 
 
 def review_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meal known to the menu or the reviews: menu presence, review count, mean rating."""
     return review_coverage(read_menu(spark, tables_dir), read_reviews(spark, tables_dir))
 
 
@@ -424,10 +437,12 @@ def keep_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users of the cleaned reviews coded 0..n-1 in string order, also written as text."""
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "user_dictionary"), fresh=["user_dictionary"]).users()
 
 
 def meal_dictionary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct meals of the cleaned reviews coded 0..n-1 in string order, also written as text."""
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "meal_dictionary"), fresh=["meal_dictionary"]).meals()
 
 
@@ -448,6 +463,7 @@ FROM c JOIN u ON c.user_id = u.user_id JOIN m ON c.meal_id = m.meal_id WHERE c.r
 
 
 def encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned ratings with dictionary codes, written as ``(user,item,rating,time)`` lines."""
     fresh = ["user_dictionary", "meal_dictionary", "encoded_ratings"]
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_encode"), fresh=fresh).encoded()
 
@@ -468,6 +484,7 @@ TIME_SPLIT_DISJOINT_SQL = _time_split_sql("p2")
 
 
 def time_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, validation and test rows split by time at the 80% and 90% points, written as text."""
     return ReviewPipeline(spark, tables_dir, run_dir(spark, "reviews_time_split"), fresh=["split"]).split()
 
 
@@ -491,6 +508,7 @@ SELECT "user", item, rating FROM s t WHERE part = 'test' AND NOT EXISTS (
 
 
 def test_minus_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test rows equal to no validation row, duplicates otherwise kept."""
     pipe = ReviewPipeline(spark, tables_dir, run_dir(spark, "test_minus_validation"))
     return test_minus_validation(pipe.part("test"), pipe.part("validation"))
 

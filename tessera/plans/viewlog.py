@@ -26,6 +26,7 @@ PARSED_SCHEMA = columns("view_id string, channel string, page string, user strin
 
 
 def read_view_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw view-log lines with their declared schema."""
     return read_table(spark, tables_dir, "view_lines", columns("line string"))
 
 
@@ -95,6 +96,7 @@ SELECT * FROM r WHERE rank <= 5
 
 
 def heavy_users_job(spark: SparkSession, tables_dir: str, more_than: int = 50, k: int = 5) -> DataFrame:
+    """The most active view-log users among those with more than ``more_than`` lines."""
     return top_heavy_users(valid_views(read_view_lines(spark, tables_dir)), more_than, k)
 
 
@@ -124,6 +126,7 @@ SELECT * FROM r WHERE rank <= 5
 
 
 def heavy_user_pages_job(spark: SparkSession, tables_dir: str, more_than: int = 50, k: int = 5) -> DataFrame:
+    """The pages most viewed by view-log users with more than ``more_than`` lines."""
     return heavy_user_pages(valid_views(read_view_lines(spark, tables_dir)), more_than, k)
 
 
@@ -176,6 +179,7 @@ FROM n WHERE h IS NOT NULL AND m IS NOT NULL GROUP BY 1
 
 
 def daypart_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View-log lines per part of the day."""
     return daypart_counts(valid_views(read_view_lines(spark, tables_dir)))
 
 
@@ -194,4 +198,5 @@ LINE_SEARCH_SQL = f"SELECT line FROM view_lines WHERE contains(line, '{DEFAULT_N
 
 def line_search_job(spark: SparkSession, tables_dir: str, needle: str = DEFAULT_NEEDLE,
                     negate: bool = False) -> DataFrame:
+    """Raw view-log lines containing (or, negated, lacking) a literal text."""
     return search_lines(read_view_lines(spark, tables_dir), needle, negate)

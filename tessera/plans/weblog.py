@@ -101,6 +101,7 @@ GROUP BY 1
 
 def section_count_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       url_part: str = "faguizt", type_part: str = "199") -> DataFrame:
+    """Hits per seven-character type among topic-hub URLs, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_section_count")
     return write_single_json(section_count(read_hits(spark, tables_dir), url_part, type_part), f"{out}/section_count")
 
@@ -126,6 +127,7 @@ FROM g, t
 
 def subtype_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                       parent: str = "101", n: int = 6) -> DataFrame:
+    """Hits and percent per subtype within one type, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_subtype_share")
     return write_single_json(subtype_share(read_hits(spark, tables_dir), parent, n), f"{out}/subtype_share")
 
@@ -152,6 +154,7 @@ FROM w
 
 
 def query_url_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, n: int = 7) -> DataFrame:
+    """Hits and percent per type among query-string URLs, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_query_url_share")
     return write_single_json(query_url_share(read_hits(spark, tables_dir), n), f"{out}/query_url_share")
 
@@ -178,6 +181,7 @@ SELECT * FROM r WHERE rank <= 5
 
 def title_share_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     page_type: str = "1999001", k: int = 5) -> DataFrame:
+    """Top titles among query-string URLs of one type, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_title_share")
     return write_single_json(title_share(read_hits(spark, tables_dir), page_type, k), f"{out}/title_share")
 
@@ -200,6 +204,7 @@ SELECT * FROM r WHERE rank <= 6
 
 
 def non_html_types_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 6) -> DataFrame:
+    """Type prefixes with most hits on non-``.html`` URLs, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_non_html_types")
     return write_single_json(non_html_types(read_hits(spark, tables_dir), k), f"{out}/non_html_types")
 
@@ -239,6 +244,7 @@ SELECT * FROM r WHERE rank <= 7
 
 
 def click_histogram_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 7) -> DataFrame:
+    """Distribution of hits per visitor, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_click_histogram")
     return write_single_json(click_histogram(read_hits(spark, tables_dir), k), f"{out}/click_histogram")
 
@@ -278,6 +284,7 @@ SELECT * FROM r WHERE rank <= 5
 
 
 def single_visit_types_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Type prefixes of one-hit visitors with their percent, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_single_visit_types")
     return write_single_json(single_visit_types(read_hits(spark, tables_dir), k), f"{out}/single_visit_types")
 
@@ -301,6 +308,7 @@ SELECT * FROM r WHERE rank <= 7
 
 
 def single_visit_urls_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 7) -> DataFrame:
+    """URLs most visited by one-hit visitors, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_single_visit_urls")
     return write_single_json(single_visit_urls(read_hits(spark, tables_dir), k), f"{out}/single_visit_urls")
 
@@ -324,6 +332,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def top_html_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The most-hit ``.html`` URLs, written as one JSON file."""
     out = _out(spark, output_dir, "weblog_top_html")
     return write_single_json(top_html(read_hits(spark, tables_dir), k), f"{out}/top_html")
 
@@ -365,6 +374,7 @@ PAGINATION_COUNTS_SQL = pagination_sql()
 
 def pagination_counts_job(spark: SparkSession, tables_dir: str,
                           patterns: Sequence[str] = DEFAULT_PAGE_PATTERNS) -> DataFrame:
+    """Hits per caller-given ``LIKE`` pattern over the visited URL."""
     return pagination_counts(read_hits(spark, tables_dir), patterns)
 
 
@@ -390,6 +400,7 @@ FROM p GROUP BY canonical
 
 
 def canonical_page_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per article with its numbered pages folded into the first page."""
     return canonical_page_hits(read_hits(spark, tables_dir))
 
 
@@ -407,6 +418,7 @@ FROM site_hits GROUP BY 1, 2
 
 
 def daily_type_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits and distinct visitors per day and three-character type."""
     return daily_type_trend(read_hits(spark, tables_dir))
 
 
@@ -418,6 +430,7 @@ def approx_distinct_users(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_users_job(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct visitors per day beside exact hit counts."""
     return approx_distinct_users(read_hits(spark, tables_dir), rsd)
 
 
@@ -433,6 +446,7 @@ def user_hits_quantiles(hits: DataFrame, levels: Sequence[float] = (0.5, 0.9, 0.
 
 
 def user_hits_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of hits per visitor."""
     return user_hits_quantiles(read_hits(spark, tables_dir))
 
 
@@ -509,6 +523,7 @@ FROM site_hits
 
 def source_codes_job(spark: SparkSession, tables_dir: str,
                      mapping: Mapping[str, int] = DEFAULT_SOURCE_CODES) -> DataFrame:
+    """Every hit's traffic source recoded to a caller-given integer (null when unmapped)."""
     return source_codes(read_hits(spark, tables_dir), mapping)
 
 
@@ -536,4 +551,5 @@ FROM t GROUP BY 1
 
 
 def hits_by_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per part of the day of the hit log."""
     return hits_by_daypart(read_hits(spark, tables_dir))
