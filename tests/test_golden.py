@@ -14,6 +14,7 @@ from tessera.plans.recommend import item_candidates, item_similarity, macro_at_k
     user_candidates, user_similarity
 from tessera.streaming.feeds import parse_heat
 
+# a small made-up rating set with hand-computed answers
 RATINGS = [(1, "A", 5.0), (1, "B", 3.0), (1, "C", 4.0), (2, "A", 4.0), (2, "B", 2.0), (3, "B", 4.0), (3, "D", 2.0)]
 CODE = {"A": 0, "B": 1, "C": 2, "D": 3}
 NAME = {v: k for k, v in CODE.items()}
@@ -169,6 +170,7 @@ def test_page_folding(spark):
 
 
 def test_heat_score_is_exact(spark):
+    # made-up feed lines, two of them deliberately malformed
     feed = spark.createDataFrame([(dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 1), "p1,2,3,1.5,1"),
                                   (dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 1), "p1,2,many,1.5,1"),
                                   (dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 1), "p1,2,3"),

@@ -16,6 +16,7 @@ from tessera.sources.files import (
 )
 from tessera.streaming.feeds import stream_socket
 
+# made-up values for the test: commas, quotes, line breaks, blanks, long and non-Latin text
 ODD_TEXT = ["plain", "", None, "comma, inside", 'quote " inside', '""', "line\nbreak", "  blanks  ",
             "Łódź 合同 Überweisung", "a?b=c&d", "x" * 3000, "\\back\\slash", "trailing,", '"']
 

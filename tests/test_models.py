@@ -14,6 +14,7 @@ from tessera.plans import als, classify, patterns, text
 
 def test_fp_growth_matches_brute_force(spark):
     random.seed(3)
+    # made-up baskets, including empty and blank-only lines
     items = ["milk", "bread", "tea", "jam", "Milk"]
     lines = ["", "  ", "milk  bread", " tea jam jam ", "milk bread tea", "bread"]
     lines += [" ".join(random.choice(items) for _ in range(random.randint(0, 5))) for _ in range(60)]
@@ -45,7 +46,7 @@ def test_fp_growth_matches_brute_force(spark):
 
 @pytest.fixture(scope="module")
 def planted_ratings(spark):
-    # two taste groups: users 0-19 like items 0-9, users 20-39 like items 10-19
+    # made-up ratings with two taste groups: users 0-19 like items 0-9, users 20-39 like items 10-19
     rng = random.Random(7)
     rows = []
     for u in range(40):
@@ -129,6 +130,7 @@ def test_naive_bayes_beats_majority_class(spark):
 
 
 def test_clean_points_and_threshold_metrics(spark):
+    # made-up points: an all-zero line, fractions, a non-numeric field
     pts = spark.createDataFrame([(1, "0,0,0"), (2, "1,2.5,-0.5"), (3, "0,0.5,0"), (4, "1,a,2"), (5, "0,-1,1")],
                                 classify.POINTS_SCHEMA)
     cleaned, bad = classify.clean_points(pts)
