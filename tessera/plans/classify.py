@@ -68,16 +68,9 @@ def parse_count_points(points: DataFrame, n_features: int = 8) -> tuple[DataFram
 
     Returns (valid points with ``label`` and ``features``, quarantined lines).
     """
-    label_text = F.substring_index("line", ",", 1)
-    rest = F.expr("substring(line, instr(line, ',') + 1)")
-    fields = F.split(rest, " ", -1)
-    ok = (F.instr("line", ",") > 0) & label_text.rlike(_NON_NEGATIVE) & (F.size(fields) == n_features) & \
-        F.forall(fields, lambda x: x.rlike(_NON_NEGATIVE))
-    tagged = points.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    valid = tagged.where("_ok").select(
-        "point_id", label_text.cast("double").alias("label"),
-        array_to_vector(F.transform(fields, lambda x: x.cast("double"))).alias("features"))
-    return valid, tagged.where(~F.col("_ok")).select("point_id", "line")
+    checked = count_points_checked(points, n_features)
+    valid = checked.where("_ok").select("point_id", "label", array_to_vector("values").alias("features"))
+    return valid, checked.where(~F.col("_ok")).select("point_id", "line")
 
 
 def naive_bayes_job(spark: SparkSession, tables_dir: str, seed: int = 11, smoothing: float = 1.0) -> DataFrame:
@@ -98,20 +91,34 @@ def naive_bayes_job(spark: SparkSession, tables_dir: str, seed: int = 11, smooth
 
 # --- logistic regression on cleaned points ----------------------------------------------
 
-def clean_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Drop points whose values (label included) sum to 0, then truncate values toward zero.
+def clean_points_checked(points: DataFrame) -> DataFrame:
+    """Every line with ``_ok``; valid lines cleaned, those summing to 0 dropped.
 
-    Lines with a non-numeric field are quarantined.  Returns (cleaned
-    ``point_id, line``, quarantined lines).
+    A line is split at commas into numbers, the label first; a non-numeric
+    field makes it invalid (kept as written, for quarantine).  Valid lines
+    whose numbers sum to 0 before truncation are dropped; the others are
+    truncated toward zero and joined by commas.
     """
-    fields = F.split("line", ",", -1)
-    ok = F.forall(fields, lambda x: x.rlike(DECIMAL_TEXT))
-    tagged = points.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    nums = F.transform(fields, lambda x: x.cast("decimal(38,18)"))
+    staged = points.withColumn("_fields", F.split("line", ",", -1))
+    fields = F.col("_fields")
+    staged = staged.withColumn("_ok", F.coalesce(F.forall(fields, lambda x: x.rlike(DECIMAL_TEXT)), F.lit(False)))
+    as_decimals = F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))
+    staged = staged.withColumn("_nums", F.when(F.col("_ok"), as_decimals))
+    nums = F.col("_nums")
     total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
     whole = F.concat_ws(",", F.transform(nums, lambda x: x.cast("bigint").cast("string")))
-    cleaned = tagged.where("_ok").where(total != 0).select("point_id", whole.alias("line"))
-    return cleaned, tagged.where(~F.col("_ok")).select("point_id", "line")
+    return (staged.where(~F.col("_ok") | (total != 0))
+                  .select("point_id", F.when(F.col("_ok"), whole).otherwise(F.col("line")).alias("line"), "_ok"))
+
+
+def clean_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop points whose values (label included) sum to 0, then truncate values toward zero.
+
+    Returns (cleaned ``point_id, line``, quarantined lines with a non-numeric field).
+    """
+    checked = clean_points_checked(points)
+    return (checked.where("_ok").select("point_id", "line"),
+            checked.where(~F.col("_ok")).select("point_id", "line"))
 
 
 LR_CLEAN_SQL = """
@@ -127,16 +134,7 @@ FROM n WHERE list_sum(v) <> 0
 def lr_points_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean labelled points and write the cleaned lines as one text output."""
     out = run_dir(spark, "lr_points_clean")
-    points = read_points(spark, tables_dir, "lr_points").withColumn("_fields", F.split("line", ",", -1))
-    fields = F.col("_fields")
-    ok = F.coalesce(F.forall(fields, lambda x: x.rlike(DECIMAL_TEXT)), F.lit(False))
-    staged = points.withColumn("_ok", ok).withColumn(
-        "_nums", F.when(F.col("_ok"), F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))))
-    nums = F.col("_nums")
-    total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
-    whole = F.concat_ws(",", F.transform(nums, lambda x: x.cast("bigint").cast("string")))
-    checked = (staged.where(~F.col("_ok") | (total != 0))
-                     .select("point_id", F.when(F.col("_ok"), whole).otherwise(F.col("line")).alias("line"), "_ok"))
+    checked = clean_points_checked(read_points(spark, tables_dir, "lr_points"))
     write_checked(checked, F.col("_ok"), f"{out}/points")
     written = read_checked(spark, f"{out}/points", columns("point_id bigint, line string, _ok boolean")).drop("_ok")
     written.select("line").write.mode("overwrite").text(f"{out}/lines")
