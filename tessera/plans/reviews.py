@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera import registry
-from tessera.operators.ranking import top_k, with_row_index
+from tessera.operators.ranking import materialize, top_k, with_row_index
 from tessera.operators.sets import subtract_keep_duplicates
 from tessera.schemas import columns
 from tessera.session import run_dir
@@ -314,8 +314,12 @@ SELECT user_id, meal_id, rating, review_time FROM (
 
 
 def dictionary(df: DataFrame, key: str) -> DataFrame:
-    """Distinct values of ``key`` coded 0..n-1 in code-point string order."""
-    ids = df.select(key).distinct()
+    """Distinct values of ``key`` coded 0..n-1 in code-point string order.
+
+    The distinct ids are materialized once, so sizing and numbering them
+    read that small table instead of re-deduplicating the input.
+    """
+    ids = materialize(df.select(key).distinct())
     return with_row_index(ids, [F.col(key).asc()], name="code", start=0).select(
         key, F.col("code").cast("int").alias("code"))
 
