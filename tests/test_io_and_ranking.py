@@ -133,3 +133,20 @@ def test_checked_write_splits_rows_in_one_pass(spark, tmp_path):
     assert [r.id for r in read_checked(spark, str(tmp_path / "all"), schema, "quarantine").collect()] == [2]
     write_checked(df.where("v IS NOT NULL"), F.col("v").isNotNull(), str(tmp_path / "clean"))
     assert read_checked(spark, str(tmp_path / "clean"), schema, "quarantine").count() == 0
+
+
+def test_percent_rounds_half_up_on_the_exact_quotient(spark):
+    from tessera.operators.shares import percent
+    row = spark.range(1).select(percent(F.lit(1), F.lit(8), 0).alias("a"), percent(F.lit(1), F.lit(3), 4).alias("b"),
+                                percent(F.lit(2), F.lit(3), 4).alias("c"), percent(F.lit(1), F.lit(800), 2).alias("d")
+                                ).first()
+    assert tuple(row) == (13.0, 33.3333, 66.6667, 0.13)
+
+
+def test_bucket_columns_and_resize(spark):
+    from tessera.operators.layout import parity_bucket, resize, year_bucket
+    df = spark.createDataFrame([(-3, "2013-05-01"), (4, "2016-01-01"), (None, None)], "k int, d string")
+    rows = df.select(parity_bucket(F.col("k")).alias("p"), year_bucket(F.to_date("d"), [2013, 2014]).alias("y")).collect()
+    assert [(r.p, r.y) for r in rows] == [(1, "2013"), (0, "other"), (0, "other")]
+    assert resize(df, 5).rdd.getNumPartitions() == 5
+    assert resize(df.repartition(4), 2, shuffle=False).rdd.getNumPartitions() == 2
