@@ -31,9 +31,6 @@ FULL_LENGTH = 400  # trigrams from which on the whole least cosine holds
 UNDETERMINED = "und"
 
 _BLOCK_BYTES, _BLOCK_ROWS = 1 << 20, 256
-_LETTER = np.zeros(256, np.uint8)
-_LETTER[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
-_LETTER[0x80:] = np.arange(0x80, 0x100)
 
 
 @dataclass
@@ -50,14 +47,8 @@ def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Hashed letter-trigram counts (texts x dimensions), a few texts at a time."""
     for first in range(0, len(texts), _BLOCK_ROWS):
         for block in textblocks.blocks(texts.slice(first, _BLOCK_ROWS), _BLOCK_BYTES):
-            data = _LETTER[block.data]
-            after_c3 = np.zeros(len(data), bool)
-            after_c3[1:] = data[:-1] == 0xC3
-            data += ((after_c3 & (data >= 0x80) & (data <= 0x9E)) * 32).astype(np.uint8)  # accented capitals
-            kept = np.ones(len(data), bool)
-            kept[1:] = (data[1:] != 0) | (data[:-1] != 0)  # a run of other characters counts as one blank
-            at = np.flatnonzero(kept)
-            data = data[at].astype(np.uint32)
+            data, at = textblocks.plain(block.data, block.offsets)
+            data = data.astype(np.uint32)
             text = np.repeat(np.arange(block.rows, dtype=np.int32), np.diff(block.offsets))[at]
             if len(data) < 3:
                 yield np.zeros((block.rows, DIMENSIONS), np.float32)

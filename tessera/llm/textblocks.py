@@ -26,6 +26,26 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-cased bytes with only letters and digits, each run of other characters as one blank, and their places.
+
+    Capitals with Latin-1 accents are lower-cased too.  A run of other characters ends at its text's border.
+    """
+    out = np.where(_PLAIN[data], data, 0x20).astype(np.uint8)
+    accented = np.zeros(len(out), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] <= 0x9E)
+    out[accented] += 0x20
+    kept = np.ones(len(out), bool)
+    kept[1:] = (out[1:] != 0x20) | (out[:-1] != 0x20)
+    kept[offsets[:-1][offsets[:-1] < len(out)]] = True
+    at = np.flatnonzero(kept)
+    return out[at], at
+
+
+_PLAIN = np.zeros(256, bool)
+_PLAIN[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+
+
 class Words(NamedTuple):
     """The words of a block: byte ranges in it, and per text the range of its words."""
 
