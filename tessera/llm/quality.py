@@ -58,7 +58,7 @@ def block_statistics(block: textblocks.Block) -> np.ndarray:
     triples, triple_text = textblocks.shingle_hashes(hashes, found.firsts, 3)
     several = np.maximum(counts, 1)
     of_words = lambda values: np.bincount(text, values, block.rows) / several
-    distinct = lambda values, owners: np.diff(textblocks.distinct(values, owners, block.rows)[1])
+    distinct = lambda values, owners: np.diff(textblocks.distinct(values >> np.uint64(16), owners, block.rows)[1])
     out = np.column_stack([
         np.log1p(sizes), np.log1p(counts), of_words(lengths), classes / np.maximum(sizes, 1)[:, None],
         of_words(_IS_SYMBOL[block.data[found.ends - 1]]) if len(text) else np.zeros(block.rows), of_words(lengths <= 2),

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 1 << 14
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
@@ -75,7 +76,7 @@ def blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES, lower: b
     data = np.frombuffer(raw, np.uint8) if raw is not None else np.empty(0, np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        last = min(max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1), first + BLOCK_ROWS, len(column))
         part = data[offsets[first] : offsets[last]]
         yield Block(first, last - first, _LOWER[part] if lower else part, offsets[first : last + 1] - offsets[first])
         first = last
@@ -143,9 +144,12 @@ def shingle_hashes(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[n
 
 
 def distinct(values: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct values per text, and the range of each text (texts + 1 positions)."""
-    order = np.lexsort((values, text))
-    values, text = values[order], text[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (values[1:] != values[:-1]) | (text[1:] != text[:-1])
-    return values[new], np.searchsorted(text[new], np.arange(texts + 1))
+    """Sorted distinct values (below 2**48) per text, and the range of each text (texts + 1 positions).
+
+    Two different 64-bit hashes cut to 48 bits fall together once in 10**14 pairs; a text of 20,000 words has 10**8.
+    """
+    cells = np.sort(text.astype(np.uint64) << np.uint64(48) | values)
+    new = np.ones(len(cells), bool)
+    new[1:] = cells[1:] != cells[:-1]
+    cells = cells[new]
+    return cells & np.uint64((1 << 48) - 1), np.searchsorted(cells, np.arange(texts + 1, dtype=np.uint64) << np.uint64(48))
