@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +65,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def _sample_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = [row.tobytes() for part in trigram_counts(batch.column("text")) for row in part.astype(np.float16)]
+        counts = [row.tobytes() for part in trigram_counts(batch.column("text")) for row in part]
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(counts, pa.binary())], ["lang", "counts"])
 
 
@@ -74,7 +73,7 @@ def _seen_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen, total = np.zeros(DIMENSIONS, np.int64), 0
     for batch in batches:
         for counts in batch.column("counts"):
-            seen += np.frombuffer(counts.as_py(), np.float16) > 0
+            seen += np.frombuffer(counts.as_py(), np.float32) > 0
             total += 1
     yield pa.RecordBatch.from_pydict({"texts": [total], "seen": [seen]})
 
@@ -101,17 +100,16 @@ def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters:
     seen = np.sum([np.zeros(DIMENSIONS), *(part.seen for part in parts)], axis=0)
     idf = np.log((1 + sum(part.texts for part in parts)) / (1 + seen)).astype(np.float32) + 1
 
-    def centroids(sample: pd.DataFrame) -> pd.DataFrame:
-        rows = np.vstack([np.frombuffer(counts, np.float16) for counts in sample["counts"]]).astype(np.float32)
+    def centroids(sample: pa.Table) -> pa.Table:
+        rows = np.vstack([np.frombuffer(counts, np.float32) for counts in sample["counts"].to_pylist()])
         rows = _unit(np.log1p(rows) * idf)
         rows = rows[rows.any(1)]
-        if not len(rows):
-            return pd.DataFrame({"lang": [], "centroid": [], "floor": []})
-        found = _cluster(rows, clusters)
-        usual = np.quantile((rows @ found.T).max(1), 0.05)
-        return pd.DataFrame({"lang": sample["lang"].iloc[0], "centroid": [row.tobytes() for row in found], "floor": usual * REJECT_SHARE})
+        found = _cluster(rows, clusters) if len(rows) else rows
+        usual = np.quantile((rows @ found.T).max(1), 0.05) if len(rows) else 0.0
+        columns = {"lang": [sample["lang"][0].as_py()] * len(found), "centroid": [row.tobytes() for row in found], "floor": [usual * REJECT_SHARE] * len(found)}
+        return pa.table(columns, pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("floor", pa.float64())]))
 
-    found = vectors.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, floor double").orderBy("lang", "centroid").collect()
+    found = vectors.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, floor double").orderBy("lang", "centroid").collect()
     vectors.unpersist()
     matrix = np.array([np.frombuffer(row.centroid, np.float32) for row in found], np.float32).reshape(-1, DIMENSIONS)
     return LanguageModel(idf, np.ascontiguousarray(matrix.T), [row.lang for row in found], np.array([row.floor for row in found]))
