@@ -6,10 +6,11 @@ are at distance 1, so every region would need all documents.  The join therefore
 1. The space of shingle hashes is halved again and again.  If two sets are within the radius, so are their parts in at
    least one half; once both parts together are too small for a difference within the radius, they are equal.  Such
    small parts are the keys of a set: linked sets share a key, unrelated ones do not.
-2. The first set with a key is the pivot of all that have it.  A pivot and its sets form a region; a set lies in
+2. The sets with a key are cut into chains wherever their sizes leave a gap that no link crosses.  The first set of a
+   chain is the pivot of the others.  A pivot and its sets form a region; a set lies in
    several regions if its keys have several pivots, so linked sets always meet in one.  A region is cut into windows of
    sizes, each set being copied into the next window too, since linked sets differ little in size.  In a window, how
-   the shingles spread over 256 bins bounds each distance from below, and separates what cannot be linked.
+   the shingles spread over 1024 bins bounds each distance from below, and separates what cannot be linked.
 3. In what remains of a region every set is reduced to its difference from the centre, the shingles that most of its sets have.  By the
    triangle inequality sets near the centre link to the nearest one without being compared.  Any other link needs
    common differences among the rarest of both sets; each such difference makes a smaller region, joined the same way.
@@ -32,9 +33,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm import textblocks
 from tessera.llm.components import components
+from tessera.llm.sampling import broadcast_if_small
 from tessera.session import ensure_checkpoint_dir, run_dir, table_path
 
 
+BINS = 1024
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The sorted distinct shingles of a block's texts, and the range of each text in them."""
     for block in textblocks.blocks(column):
@@ -74,11 +79,10 @@ def part_keys(shingles: np.ndarray, firsts: np.ndarray, percent: int) -> tuple[n
 
 
 def _bins(shingles: np.ndarray, firsts: np.ndarray) -> pa.Array:
-    """How many shingles of each set fall in each of 256 parts of the space, up to 255."""
-    sets = len(firsts) - 1
-    cells = np.repeat(np.arange(sets), np.diff(firsts)) * 256 + (shingles >> np.uint64(40)).astype(np.int64)
-    counts = np.minimum(np.bincount(cells, minlength=sets * 256), 255).astype(np.uint8)
-    return pa.array([row.tobytes() for row in counts.reshape(sets, 256)], pa.binary())
+    """How many shingles of each set fall in each of ``BINS`` parts of the space, up to 255."""
+    part = (shingles >> np.uint64(38)).astype(np.int64)
+    counts = (np.bincount(part[start:end], minlength=BINS) for start, end in zip(firsts[:-1], firsts[1:]))
+    return pa.array([np.minimum(own, 255).astype(np.uint8).tobytes() for own in counts], pa.binary())
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -101,18 +105,19 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
             first += rows
 
 
-def _pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a key's first node and each other node, from rows sorted by key and node."""
-    last_key, last_pivot = -1, 0
+def _pivots(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of a chain's first node and each other node, from rows sorted by key, size and node."""
+    last = (-1, 0, 0)
     for batch in batches:
-        keys, nodes = batch.column("key").to_numpy(), batch.column("node").to_numpy()
+        keys, sizes, nodes = (batch.column(name).to_numpy() for name in ("key", "n", "node"))
         if not len(keys):
             continue
-        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        apart = np.append(True, (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:]))
+        begins = np.flatnonzero(apart)
         pivots = nodes[begins]
-        if keys[0] == last_key:
-            pivots[0] = last_pivot
-        last_key, last_pivot = keys[-1], pivots[-1]
+        if keys[0] == last[0] and 100 * last[1] >= percent * sizes[0]:
+            pivots[0] = last[2]
+        last = (keys[-1], sizes[-1], pivots[-1])
         pivots = np.repeat(pivots, np.diff(np.append(begins, len(keys))))
         other = pivots != nodes
         pairs = np.unique(np.column_stack([pivots[other], nodes[other]]), axis=0)
@@ -143,7 +148,7 @@ def _windows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
     def separated(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         codes, sizes = table["code"].to_numpy(), table["n_shingles"].to_numpy()
-        bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, 256)
+        bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
         window = np.column_stack([table["region"].to_numpy(), table["window"].to_numpy()])
         begins = np.append(np.flatnonzero(np.append(True, (window[1:] != window[:-1]).any(1))), len(codes))
         out = []
@@ -197,7 +202,7 @@ def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, st
     far = (100 + percent) * F.size("rest") - (100 - percent) * F.col("n")  # two sets with a sum of at most 0 are linked
     while True:
         sizes = members.groupBy("region").agg(F.count("*").alias("members"))
-        frequent = members.select("region", F.explode("rest").alias("shingle")).groupBy("region", "shingle").count().join(sizes, "region").where("2 * count > members")
+        frequent = members.select("region", F.explode("rest").alias("shingle")).groupBy("region", "shingle").count().where("count > 1").join(sizes, "region").where("2 * count > members")
         centres = frequent.groupBy("region").agg(F.collect_list("shingle").alias("centre"))  # at most twice a mean difference
         rest = F.when(F.col("centre").isNull(), F.col("rest")).otherwise(_difference("rest", "centre"))
         centred = members.join(centres, "region", "left").select("region", "node", "n", rest.alias("rest")).withColumn("far", far)
@@ -232,14 +237,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     def save(rows: DataFrame, name: str) -> DataFrame:
         path = f"{folder}/{next(saved):03d}-{name}"
-        rows.write.parquet(path)
+        rows.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     texts = documents.select("doc_id", "text")
     described = texts.mapInArrow(partial(_describe, size=words, percent=percent), "doc_id long, n_shingles long, code long, bins binary, keys array<long>")
     described = save(described.withColumn("node", F.monotonically_increasing_id()), "described")
-    keys = described.select("node", F.explode("keys").alias("key")).repartition("key").sortWithinPartitions("key", "node")
-    placed = keys.mapInArrow(_pivots, "pivot long, node long").distinct()
+    keys = described.select("node", F.col("n_shingles").cast("int").alias("n"), F.explode("keys").alias("key"))
+    keys = keys.repartition("key").sortWithinPartitions("key", "n", "node")
+    placed = keys.mapInArrow(partial(_pivots, percent=percent), "pivot long, node long").distinct()
     codes = described.select("node", "code")  # equal sets are one member of a region
     placed = placed.join(codes, "node").select("pivot", F.col("code").alias("other")).join(codes.withColumnRenamed("node", "pivot"), "pivot")
     placed = save(placed.where("code <> other").select(F.col("code").alias("region"), F.col("other").alias("code")).distinct(), "placed")
@@ -253,6 +259,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     used = placed.select("node").union(placed.select("region")).distinct().withColumnRenamed("node", "code")
     used = described.select("code", "doc_id", "n_shingles").join(used, "code").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
+    used = broadcast_if_small(save(used, "used"))
     used = texts.alias("t").join(used.alias("u"), F.col("t.doc_id").eqNullSafe(F.col("u.doc_id"))).select("code", "text")
     sets = used.mapInArrow(partial(_sets, size=words), "code long, found long, shingles array<long>").where("code = found")
     sets = save(sets.select(F.col("code").alias("node"), "shingles").dropDuplicates(["node"]), "sets")
@@ -276,8 +283,8 @@ def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     Rows that repeat an id are kept or dropped together.  Documents without an id are kept.
     """
-    dropped = near_duplicates(documents, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    dropped = near_duplicates(documents, words, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
+    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
