@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tessera.session import ensure_checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
-SMALL_ROWS = 200_000  # up to this many rows, one task numbers them faster than a range shuffle
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
@@ -24,11 +23,10 @@ def _cols(order: Sequence[Column | str]) -> list[Column]:
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "row_index",
-                   start: int = 0, partitions: int | None = None, small_rows: int | None = SMALL_ROWS) -> DataFrame:
+                   start: int = 0, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in a total order.
 
-    Inputs that a count proves to hold at most ``small_rows`` rows are
-    numbered by one task.  Larger inputs are range-partitioned on the sort
+    The input is range-partitioned on the sort
     key and sorted inside each range; each row's position inside its range
     comes from the partition-local id, and the ranges' cumulative sizes (one
     small row per range) give the offsets.  The tagged rows are checkpointed
@@ -37,9 +35,6 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "ro
     """
     spark = df.sparkSession
     keys = _cols(order)
-    if small_rows and df.count() <= small_rows:
-        single = Window.orderBy(*keys)
-        return df.withColumn(name, (F.row_number().over(single) - 1 + start).cast("long"))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *keys)
@@ -47,7 +42,7 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "ro
                 .withColumn("_tid", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     tagged = (tagged.withColumn("_range", F.shiftright("_tid", _POSITION_BITS))
-                    .withColumn("_pos", F.col("_tid").bitwiseAND((1 << _POSITION_BITS) - 1)))
+                    .withColumn("_in_range", F.col("_tid").bitwiseAND((1 << _POSITION_BITS) - 1)))
     sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
@@ -55,8 +50,8 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str = "ro
                    F.lit(0)).alias("_offset"))
     # one row per range partition: bounded by the partition count
     return (tagged.join(F.broadcast(offsets), "_range")
-                  .withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start))
-                  .drop("_tid", "_range", "_pos", "_offset"))
+                  .withColumn(name, F.col("_offset") + F.col("_in_range") + F.lit(start))
+                  .drop("_tid", "_range", "_in_range", "_offset"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank: str = "rank") -> DataFrame:

@@ -97,7 +97,8 @@ def clean_points_checked(points: DataFrame) -> DataFrame:
     A line is split at commas into numbers, the label first; a non-numeric
     field makes it invalid (kept as written, for quarantine).  Valid lines
     whose numbers sum to 0 before truncation are dropped; the others are
-    truncated toward zero and joined by commas.
+    truncated toward zero and joined by commas.  Numbers beyond 20 whole
+    digits are summed as doubles and truncated as text.
     """
     staged = points.withColumn("_fields", F.split("line", ",", -1))
     fields = F.col("_fields")
@@ -105,9 +106,11 @@ def clean_points_checked(points: DataFrame) -> DataFrame:
     as_decimals = F.transform(fields, lambda x: x.try_cast("decimal(38,18)"))
     staged = staged.withColumn("_nums", F.when(F.col("_ok"), as_decimals))
     nums = F.col("_nums")
-    total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: (acc + x).cast("decimal(38,18)"))
-    whole = F.concat_ws(",", F.transform(nums, lambda x: x.cast("bigint").cast("string")))
-    return (staged.where(~F.col("_ok") | (total != 0))
+    total = F.aggregate(nums, F.lit(0).cast("decimal(38,18)"), lambda acc, x: F.try_add(acc, x).try_cast("decimal(38,18)"))
+    rough = F.aggregate(F.when(F.col("_ok"), fields), F.lit(0.0), lambda acc, x: acc + x.try_cast("double"))
+    whole = F.concat_ws(",", F.transform(fields, lambda x: F.coalesce(
+        x.try_cast("decimal(38,18)").try_cast("bigint").cast("string"), F.regexp_replace(F.trim(x), r"\..*$", ""))))
+    return (staged.where(~F.col("_ok") | F.coalesce(total != 0, rough != 0, F.lit(True)))
                   .select("point_id", F.when(F.col("_ok"), whole).otherwise(F.col("line")).alias("line"), "_ok"))
 
 

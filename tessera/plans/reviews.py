@@ -17,7 +17,7 @@ from tessera import registry
 from tessera.operators.ranking import materialize, top_k, with_row_index
 from tessera.operators.sets import subtract_keep_duplicates
 from tessera.schemas import columns
-from tessera.session import run_dir
+from tessera.session import run_dir, table_path
 from tessera.sources.files import read_table, write_json, write_tuples
 
 REVIEWS_SCHEMA = columns("user_id string, meal_id string, rating double, review string, review_time bigint")
@@ -368,6 +368,7 @@ class ReviewPipeline:
         self.spark = spark
         self.tables_dir = tables_dir
         self.root = run_dir(spark, "stages", root)
+        self.version = registry.table_version(spark, table_path(tables_dir, "meal_reviews"))
         self.fresh = set(fresh)
         self._cache: dict[str, DataFrame] = {}
         self._paths: dict[str, str] = {}
@@ -377,11 +378,11 @@ class ReviewPipeline:
         return self._paths[name]
 
     def _locate(self, name: str, build) -> str:
-        path = None if name in self.fresh else registry.lookup(self.spark, "stage", self.tables_dir, name)
+        path = None if name in self.fresh else registry.lookup(self.spark, "stage", self.tables_dir, self.version, name)
         if path is None:
             path = f"{self.root}/{name}"
             build(path)
-            registry.remember(self.spark, path, "stage", self.tables_dir, name)
+            registry.remember(self.spark, path, "stage", self.tables_dir, self.version, name)
         self._paths[name] = path
         return path
 

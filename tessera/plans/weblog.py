@@ -349,13 +349,14 @@ DEFAULT_PAGE_PATTERNS = (
 def pagination_counts(hits: DataFrame, patterns: Sequence[str] = DEFAULT_PAGE_PATTERNS) -> DataFrame:
     """Hits per SQL ``LIKE`` pattern over ``visiturl``, all patterns in one scan.
 
+    Only ``%`` and ``_`` are special; a backslash stands for itself.
     One conditional count per pattern is evaluated in the same aggregate,
     then the single result row is unpivoted to one row per pattern.
     """
     unique = list(dict.fromkeys(patterns))
     if not unique:
         raise ValueError("at least one pattern is required")
-    counts = hits.agg(*[F.count_if(F.col("visiturl").like(p)).alias(f"p{i}") for i, p in enumerate(unique)])
+    counts = hits.agg(*[F.count_if(F.col("visiturl").like(p.replace("\\", "\\\\"))).alias(f"p{i}") for i, p in enumerate(unique)])
     pairs = F.array(*[F.struct(F.lit(p).alias("pattern"), F.col(f"p{i}").alias("count_num"))
                       for i, p in enumerate(unique)])
     return counts.select(F.inline(pairs))

@@ -3,13 +3,15 @@
 Pipeline stages (cleaned reviews, dictionaries, the split, similarities,
 candidate lists) and fitted models are persisted datasets that downstream
 jobs consume.  Within one Spark application, a job that needs a stage another
-job already wrote for the same input folder and settings reads it instead of
-recomputing it.  Inputs are treated as immutable for the application's life.
+job already wrote for the same input files and settings reads it instead of
+recomputing it.  A table's files count with their sizes and times of change, so
+a replaced or extended table gets new stages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -26,3 +28,10 @@ def lookup(spark: SparkSession, *parts) -> str | None:
 def remember(spark: SparkSession, path: str, *parts) -> None:
     """Record that ``path`` holds the output for this key."""
     _WRITTEN[_key(spark, parts)] = path
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """A number that changes when a Parquet table's files change; no column is read."""
+    files = spark.read.parquet(path).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0

@@ -30,9 +30,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(df: DataFrame, path: str, columns: list[str] | None = None, sep: str = ",",
                 files: int | None = None, mode: str = "overwrite") -> None:
-    """Write the joined fields of each row as text lines."""
+    """Write the joined fields of each row as text lines; a null is an empty field."""
     cols = columns or df.columns
-    out = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in cols]).alias("value"))
+    out = df.select(F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("value"))
     if files:
         out = out.coalesce(files)
     out.write.mode(mode).text(path)
@@ -50,9 +50,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 
 
 def tuple_text(*cols: Column | str) -> Column:
-    """Render fields as one ``(a,b,c)`` line, the format passed between pipeline stages."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
-                                                   for c in cols]), F.lit(")"))
+    """Render fields as one ``(a,b,c)`` line, the format passed between pipeline stages; a null is an empty field."""
+    fields = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields]), F.lit(")"))
 
 
 def write_tuples(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
