@@ -11,7 +11,6 @@ a replaced or extended table gets new stages.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 _WRITTEN: dict[tuple, str] = {}
 
@@ -31,7 +30,7 @@ def remember(spark: SparkSession, path: str, *parts) -> None:
 
 
 def table_version(spark: SparkSession, path: str) -> int:
-    """A number that changes when a Parquet table's files change; no column is read."""
-    files = spark.read.parquet(path).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0] or 0
+    """A number that changes when the files of a table change: their names, sizes and times of change."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return hash(tuple(sorted((str(file.getPath()), file.getLen(), file.getModificationTime()) for file in files)))
