@@ -217,8 +217,10 @@ def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, st
         listed = rests.join(shared, ["region", "shingle"]).groupBy("region", "node", "n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "code", "shingle", "joined"))).alias("shared"))
         most = F.floor(F.col("n") * (100 - percent) / percent) + 1 - (F.col("size") - F.size("shared"))  # shingles of its own come first
         rarest = listed.select("region", "node", F.explode(F.slice("shared", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("own")).where("not own.joined")
-        inner = rarest.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node").distinct()
-        members = save(inner.join(centred.select("region", "node", "n", "rest"), ["region", "node"]).select(F.col("inner").alias("region"), "node", "n", "rest"), "members")
+        inner = save(rarest.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node").distinct(), "inner")
+        same = inner.groupBy("inner").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code")).where("count > 1")
+        once = same.groupBy("count", "code").agg(F.min("inner").alias("inner")).select("inner")  # the same sets may meet in many regions
+        members = save(inner.join(once, "inner").join(centred.select("region", "node", "n", "rest"), ["region", "node"]).select(F.col("inner").alias("region"), "node", "n", "rest"), "members")
         if members.isEmpty():
             return links
 
