@@ -91,10 +91,13 @@ def write(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> st
 
 
 def read_segments(spark: SparkSession, path: str, run: str) -> DataFrame:
-    """The archived records of a run: ``record_id``, ``type``, ``segment`` (null if whole), ``fields`` and ``chunk``."""
-    lines = spark.read.option("lineSep", _END + _first_lines(run)).text(path)
-    whole = F.when(F.startswith("value", F.lit(_first_lines(run))), F.substring(F.col("value").cast("binary"), F.lit(len(_first_lines(run)) + 1), F.octet_length("value"))).otherwise(F.col("value").cast("binary"))
-    heads = lines.select(whole.alias("record")).withColumn("head", F.substring_index(F.col("record").cast("string"), _END, 1))
+    """The archived records of a run: ``record_id``, ``type``, ``segment`` (null if whole), ``fields`` and ``chunk``.
+
+    The separator is the first lines of a record alone.  With the blank lines before them it would begin like many
+    payloads end, and the line reader misses a separator whose beginning repeats across the border of its buffer.
+    """
+    lines = spark.read.option("lineSep", _first_lines(run)).text(path).where("value <> ''")  # nothing precedes a file's first record
+    heads = lines.select(F.col("value").cast("binary").alias("record"), F.substring_index("value", _END, 1).alias("head"))
     fields = heads.withColumn("fields", F.str_to_map("head", F.lit("\r\n"), F.lit(": ")))
     return fields.select(
         F.coalesce(F.col("fields")["WARC-Segment-Origin-ID"], F.col("fields")["WARC-Record-ID"]).alias("record_id"),

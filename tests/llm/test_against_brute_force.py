@@ -143,3 +143,14 @@ def test_archive_round_trip_in_segments(spark, tmp_path):
         expected.append((page, len(html.encode()), digest, "response" if own == page else "revisit", None if own == page else own))
     found = warc.read(spark, f"{tmp_path}/archive", run).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     assert [tuple(row) for row in found.orderBy("page_id").collect()] == expected
+
+
+def test_archive_keeps_records_that_end_at_any_place_of_a_read_buffer(spark, tmp_path):
+    pages = spark.range(20_000).selectExpr("id AS page_id", "repeat('u', int(id % 601)) AS url", "if(id % 5 = 0, 'x\r\n\r\n', '') AS html")
+    run = warc.write(pages, f"{tmp_path}/archive")
+    spark.conf.set("io.file.buffer.size", "1024")  # many borders of buffers in a small archive
+    try:
+        found = warc.read(spark, f"{tmp_path}/archive", run).select("page_id", "payload_bytes").collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert sorted(map(tuple, found)) == [(page, 0 if page % 5 else 5) for page in range(20_000)]
