@@ -16,8 +16,9 @@ are at distance 1, so every region would need all documents.  The join therefore
    common differences among the rarest of both sets; each such difference makes a smaller region, joined the same way.
 
 No step makes rows for the pairs of a group's members.  The rows of a key, two numbers each, stream through one task
-in order, which holds one of them at a time; a window's bins are held by one task.  All other steps are groupings and
-equality joins.
+in order, which holds one of them at a time; a window's bins are held by one task.  A window of more than
+``LARGEST_WINDOW`` sets is not separated: its sets stay with the region's pivot, and no task holds them together.  All
+other steps are groupings and equality joins.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from tessera.session import ensure_checkpoint_dir, run_dir, table_path
 
 
 BINS = 1024
+LARGEST_WINDOW = 16_384  # separation takes about 10 KB of memory for each set
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -179,6 +181,20 @@ def _memberships(groups: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*groups)], ["region", "node"])
 
 
+def separate(placed: DataFrame, sketches: DataFrame, percent: int, largest: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``region`` and ``node`` of all sets that may link, from the sets (``code``) of each ``region``.
+
+    ``sketches`` has the ``n_shingles`` and ``bins`` of every set.  Windows of more than ``largest`` sets are kept whole.
+    """
+    window = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
+    windows = placed.join(sketches, "code").withColumn("window", F.explode(F.array(window, window - 1)))
+    crowded = broadcast_if_small(save(windows.groupBy("region", "window").count().where(F.col("count") > largest).select("region", "window"), "crowded"))
+    whole = windows.join(crowded, ["region", "window"], "left_semi").select("region", F.col("code").alias("node"))
+    others = windows.join(crowded, ["region", "window"], "left_anti").repartition("region", "window").sortWithinPartitions("region", "window")
+    others = others.select("region", "window", "code", "n_shingles", "bins").mapInArrow(partial(_windows, percent=percent), "region long, node long")
+    return others.unionByName(whole).where("region <> node").distinct()
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first = 0
@@ -225,7 +241,7 @@ def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, st
             return links
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, largest_window: int = LARGEST_WINDOW) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document.
 
     A text's set has its distinct runs of ``words`` words, lower-cased; a shorter text is one shingle.  Two texts link
@@ -252,12 +268,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     placed = placed.join(codes, "node").select("pivot", F.col("code").alias("other")).join(codes.withColumnRenamed("node", "pivot"), "pivot")
     placed = save(placed.where("code <> other").select(F.col("code").alias("region"), F.col("other").alias("code")).distinct(), "placed")
 
-    window = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
     sketches = described.where("n_shingles > 0").groupBy("code").agg(F.first("n_shingles").alias("n_shingles"), F.first("bins").alias("bins"))
-    placed = placed.unionByName(placed.select("region", F.col("region").alias("code")).distinct()).join(sketches, "code")
-    placed = placed.withColumn("window", F.explode(F.array(window, window - 1))).repartition("region", "window").sortWithinPartitions("region", "window")
-    placed = placed.select("region", "window", "code", "n_shingles", "bins").mapInArrow(partial(_windows, percent=percent), "region long, node long")
-    placed = save(placed.where("region <> node").distinct(), "near")
+    placed = placed.unionByName(placed.select("region", F.col("region").alias("code")).distinct())
+    placed = save(separate(placed, sketches, percent, largest_window, save), "near")
 
     used = placed.select("node").union(placed.select("region")).distinct().withColumnRenamed("node", "code")
     used = described.select("code", "doc_id", "n_shingles").join(used, "code").groupBy("code").agg(F.min("doc_id").alias("doc_id"))

@@ -39,15 +39,22 @@ def linked_groups(texts: list[str], words: int, percent: int) -> list[int]:
     return group
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicate_groups(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "limits"), [(3, 90, {}), (5, 80, {}), (5, 80, {"largest_window": 3})])
+def test_near_duplicate_groups(spark, words, percent, limits):
     texts = copies(random.Random(words), words)
     expected = linked_groups(texts, words, percent)
     assert len(texts) > len(set(expected)) > 15  # some copies link and some do not
-    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words, percent)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words, percent, **limits)
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == expected
 
 
+def test_crowded_windows_are_not_held_by_one_task(spark):
+    placed = spark.range(40).selectExpr("id % 2 AS region", "id AS code").where("region = 0 or code < 9")
+    sketches = spark.range(40).selectExpr("id AS code", "100L AS n_shingles", "cast(repeat(char(65 + id), 1024) AS binary) AS bins")  # no two can link
+    found = jaccard_join.separate(placed, sketches, 80, 10, lambda rows, name: rows)
+    assert sorted(map(tuple, found.collect())) == [(0, code) for code in range(2, 40, 2)]
+
+
 def test_fixed_patterns_of_personal_data():
     def luhn(digits: str) -> bool:
         doubled = [int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits))]
