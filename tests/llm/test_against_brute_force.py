@@ -79,6 +79,29 @@ def test_fixed_patterns_of_personal_data():
     assert min(kinds[kind] for kind in plain) > 100
 
 
+def test_loose_forms_of_personal_data_are_learned(spark):
+    rng = random.Random(6)
+    number = lambda low, high: rng.randrange(low, high)
+    name = lambda: "".join(rng.choices("abcdefghij", k=number(2, 9))) + rng.choice(["", "", "7", ".x"])
+    texts = []
+    for _ in range(500):  # made-up texts: strict forms, a few loose ones, and numbers of other kinds
+        phone = f"({number(200, 999)}) 555-{number(1000, 9999)}"
+        texts += [
+            f"please call +1 {phone} in the morning", f"send it to {name()}@{name()}.{rng.choice(['com', 'example.org'])} or wait",
+            f"the job ran on {number(1990, 2030)}-{number(10, 13)}-{number(10, 29)} {number(10, 24)}:{number(10, 60)} as planned", f"order {number(10**11, 10**12)} has left",
+            f"we meet @ noon. bring {number(1, 99)} cups", f"rooms {number(100, 999)} {number(100, 999)} {number(100, 999)} are open",
+        ]
+        texts += [f"or dial {phone} at night"] * (rng.random() < 0.5)
+    model = personal_data.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+    def found(text: str) -> list[tuple[str, str]]:
+        return [(span.kind, text[span.start : span.end]) for span in personal_data.find(text, model)]
+
+    assert found("you can call (900) 555-2077 in the evening") == [("phone", "(900) 555-2077")]
+    assert found("write to jo (at) mail (dot) com or wait") == [("email", "jo (at) mail (dot) com")]
+    assert found("the job ran on 2019-11-12 10:22 as planned, order 123456789012 has left, we meet @ noon. bring 7 cups") == []
+
+
 def test_fixed_patterns_of_secrets():
     plain = {
         "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 6),
