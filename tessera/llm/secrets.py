@@ -29,7 +29,7 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*+[
 _ACCESS = re.compile(r"AKIA[A-Z0-9]++")
 _HEX = re.compile(r"[0-9a-f]{24,}+")
 _CONTEXT = re.compile(
-    r"""(?ai:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth(?:orization)?|bearer|login))"""
+    r"""(?ai:(?<![A-Za-z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|api[ _-]?key|access[ _-]?key|private[ _-]?key|auth(?:orization)?|bearer|login))"""
     r"""["']?(?:\x20?[:=]\x20*+|\x20is\x20|\x20)["']?([^\s"'<>]{6,}+)"""
 )
 _CONTEXT_STEMS = ("pass", "pwd", "secret", "token", "credential", "key", "auth", "bearer", "login")  # one is in every match of _CONTEXT

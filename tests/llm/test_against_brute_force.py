@@ -118,6 +118,12 @@ def test_fixed_patterns_of_secrets():
     assert min(kinds[kind] for kind in plain) > 100
 
 
+@pytest.mark.parametrize("before", ["AWS_SECRET_ACCESS_KEY=", "aws_secret_access_key = ", "DB_PASS=", "MYSQL_PWD="])
+def test_values_of_names_with_underscores_are_priced(before):
+    value = "q7/Rk2vX+9mTz4Lw"  # made up
+    assert [span[:3] for span in secrets.find(f"export {before}{value}\n")] == [("password", 7 + len(before), 7 + len(before) + len(value))]
+
+
 def test_planted_passages(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
