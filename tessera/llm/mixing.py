@@ -83,7 +83,7 @@ def plan(keyed: DataFrame, budget: float | None = None, entropy_share: float = E
     weighed = shares.withColumn("power", power)
     weighed = weighed.crossJoin(F.broadcast(weighed.agg(F.sum("power").alias("powers"))))  # one row
     weighed = weighed.select("source", (F.col("power") / F.col("powers")).alias("weight"), "tokens")
-    wanted = F.col("weight") * budget
+    wanted = F.round(F.col("weight") * budget)  # whole tokens, or a rounding error costs a document
     passes = weighed.select("source", "weight", F.floor(wanted / F.col("tokens")).alias("passes"), F.pmod(wanted, F.col("tokens").cast("double")).alias("rest"))
 
     at = _order(seed, "p.passes", "p.source", "b._block")
