@@ -124,6 +124,16 @@ def test_values_of_names_with_underscores_are_priced(before):
     assert [span[:3] for span in secrets.find(f"export {before}{value}\n")] == [("password", 7 + len(before), 7 + len(before) + len(value))]
 
 
+def test_values_of_letters_are_told_from_words(spark):
+    prose = ["they said the ingredient was incorrect", "an incorrect ingredient spoils the soup"]
+    values = ["kqzvTRnwpjXb", "wqhzkfmtrxbvnoys"]  # made up; copied texts do not make them words
+    texts = [*prose, *[f"pwd: {values[0]} and passphrase: {values[1]}"] * 3, "password incorrect, the secret ingredient is missing"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = secrets.common_words(rows)
+    assert [[text[span.start : span.end] for span in secrets.find(text, words=words)] for text in texts] == [[], [], values, values, values, []]
+    assert len(secrets.common_words(rows, 3).keys() - set(secrets.COMMON_WORDS)) <= 3
+
+
 def test_planted_passages(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
