@@ -18,11 +18,12 @@ import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ from tessera.llm import textblocks
 from tessera.session import run_dir, table_path
 
 ROUNDS = 500  # of the least-squares solution; about 1 % of the histogram is then left over
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 8 << 20  # of text: larger ones repeat more words
+_REMEMBERED = 64 << 20  # bytes of words and ids that a worker keeps
 
 
 class Plan(NamedTuple):
@@ -124,25 +126,54 @@ def make_plan(counts: np.ndarray, windows: int) -> Plan:
     return Plan(*slots.T, position)
 
 
-def _ids(column: pa.Array, tokenizer: Tokenizer, by_words: bool, last: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+class _Encoder:
+    """Encodes each distinct word once, until there are too many to remember."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number of each distinct word; ``ids[ends[number] : ends[number + 1]]`` are its ids, until the next call."""
+        if self.words.nbytes + self.ids.nbytes > _REMEMBERED:
+            self._forget()
+        known = pc.index_in(words, value_set=self.words)
+        new, numbers = known.is_null(), known.fill_null(0).to_numpy().astype(np.int64)
+        others = words.filter(new)
+        numbers[np.asarray(new)] = len(self.words) + np.arange(len(others))
+        for first in range(0, len(others), 1 << 15):
+            own = others.slice(first, 1 << 15).to_pylist()
+            encoded = self.tokenizer.encode_batch([own], add_special_tokens=False, is_pretokenized=True)[0]
+            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(own))
+            self.ids, self.ends = np.append(self.ids, np.array(encoded.ids, np.int32)), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        self.words = pa.concat_arrays([self.words, others])
+        return numbers
+
+
+_encoder = lru_cache(maxsize=1)(_Encoder)  # workers go on to other tasks of the same job
+
+
+def _ids(column: pa.Array, encoder: _Encoder, by_words: bool, last: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per block of texts: its first row, all ids, and each text's range in them; every text ends with ``last``."""
     for block in textblocks.blocks(column, _BLOCK_BYTES, lower=False):
-        found = textblocks.words(block) if by_words else textblocks.Words(block.offsets[:-1], block.offsets[1:], np.arange(block.rows + 1))
-        inside = np.zeros(len(block.data) + 1, np.int8)
-        np.add.at(inside, found.starts, 1)
-        np.add.at(inside, found.ends, -1)
-        offsets = np.concatenate([[0], np.cumsum(found.ends - found.starts)])
-        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(block.data[np.cumsum(inside[:-1]) > 0]))
-        words = words.dictionary_encode()
-        encoded = [own.ids for own in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)] + [[last]]
-        sizes = np.array([len(own) for own in encoded])
-        starts = np.cumsum(sizes) - sizes
-        known = np.fromiter((one for own in encoded for one in own), np.int32, sizes.sum())
-
-        number = np.insert(words.indices.to_numpy().astype(np.int64), found.firsts[1:], len(sizes) - 1)
-        ends = np.cumsum(sizes[number])
-        at = np.arange(ends[-1]) + np.repeat(starts[number] - ends + sizes[number], sizes[number])
-        yield block.first, known[at], np.concatenate([[0], ends[found.firsts[1:] + np.arange(block.rows)]])
+        if by_words:
+            words = textblocks.words(block)
+            data, firsts, sizes = textblocks.joined(block.data), words.firsts, words.ends - words.starts
+        else:
+            data, firsts, sizes = block.data, np.arange(block.rows + 1), np.diff(block.offsets)
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        words = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        words = encoder.numbers(words.dictionary)[words.indices.to_numpy()]
+
+        starts, sizes = encoder.ends[words], encoder.ends[words + 1] - encoder.ends[words]
+        ends = np.cumsum(sizes)
+        ids = encoder.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+        text_ends = np.append(0, ends)[firsts[1:]]
+        yield block.first, np.insert(ids, text_ends, last), np.append(0, text_ends + np.arange(1, block.rows + 1))
 
 
 def _ranks(values: np.ndarray, before: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -159,8 +190,7 @@ def _ranks(values: np.ndarray, before: np.ndarray, weights: np.ndarray) -> np.nd
 
 def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, by_words: bool, last: int, size: int) -> Iterator[pa.RecordBatch]:
     """Ids of every document, and how many rests of its length, and sequences of their documents, its task had before."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-    encoder, task = Tokenizer.from_str(tokenizer), TaskContext.get().partitionId()
+    encoder, task = _encoder(tokenizer), TaskContext.get().partitionId()
     rests_before, windows_before = np.zeros(size, np.int64), np.zeros(size, np.int64)
     for batch in batches:
         for first, ids, bounds in _ids(batch.column("text"), encoder, by_words, last):

@@ -101,6 +101,11 @@ def words(block: Block) -> Words:
     return runs(~_BLANK[block.data], block.offsets)
 
 
+def joined(data: np.ndarray) -> np.ndarray:
+    """The bytes of all words, side by side."""
+    return data[~_BLANK[data]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every input bit."""
     values = values ^ (values >> np.uint64(30))
