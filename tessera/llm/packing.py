@@ -33,8 +33,8 @@ from tessera.llm import textblocks
 from tessera.session import run_dir, table_path
 
 ROUNDS = 500  # of the least-squares solution; about 1 % of the histogram is then left over
-_BLOCK_BYTES = 8 << 20  # of text: larger ones repeat more words
-_REMEMBERED = 64 << 20  # bytes of words and ids that a worker keeps
+_BLOCK_BYTES = 4 << 20  # of text: larger ones repeat more words
+_REMEMBERED = 48 << 20  # bytes of words and ids that a worker keeps
 
 
 class Plan(NamedTuple):
@@ -273,12 +273,13 @@ def pack(documents: DataFrame, tokenizer: str, last: int, size: int = 4096, by_w
         tokenize = partial(_tokenize, tokenizer=file.read(), by_words=by_words, last=last, size=size)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, ids array<int>, task int, rest int, windows long, rests_before long, windows_before long"
-    documents.select("doc_id", "text").mapInArrow(tokenize, schema).write.option("compression", "zstd").parquet(f"{folder}/tokens")
-    tokens = spark.read.parquet(f"{folder}/tokens")
 
-    tasks = tokens.groupBy("rest", "task").agg(F.count("*").alias("n"), F.sum("windows").alias("windows"))
-    tasks.write.parquet(f"{folder}/tasks")
-    tasks = spark.read.parquet(f"{folder}/tasks")
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    tokens = save(documents.select("doc_id", "text").mapInArrow(tokenize, schema), "tokens")
+    tasks = save(tokens.groupBy("rest", "task").agg(F.count("*").alias("n"), F.sum("windows").alias("windows")), "tasks")
     totals = tasks.groupBy("rest").agg(F.sum("n").alias("n"), F.sum("windows").alias("windows")).toPandas()  # one row per length
     counts, windows = (np.bincount(totals["rest"], totals[name], size).astype(np.int64) for name in ("n", "windows"))
     plan = make_plan(counts, int(windows.sum()))
@@ -286,6 +287,7 @@ def pack(documents: DataFrame, tokenizer: str, last: int, size: int = 4096, by_w
     earlier = Window.partitionBy("rest").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
     before = spark.createDataFrame([(length, int(first)) for length, first in enumerate(np.cumsum(windows) - windows)], "rest int, first long")
     before = tasks.join(before, "rest").select("rest", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rank"), (F.col("first") + F.coalesce(F.sum("windows").over(earlier), F.lit(0))).alias("window"))
+    before = save(before, "before")  # its size is known before the join, so that ids are shuffled only if it is large
     placed = tokens.join(before, ["rest", "task"]).select("doc_id", "ids", "rest", "windows", (F.col("rests_before") + F.col("rank")).alias("rank"), (F.col("windows_before") + F.col("window")).alias("window"))
     schema = f"doc_id {id_type}, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return placed.mapInArrow(partial(_pieces, plan=plan, size=size), schema)
