@@ -161,7 +161,7 @@ def _ids(column: pa.Array, encoder: _Encoder, by_words: bool, last: int) -> Iter
     """Per block of texts: its first row, all ids, and each text's range in them; every text ends with ``last``."""
     for block in textblocks.blocks(column, _BLOCK_BYTES, lower=False):
         if by_words:
-            words = textblocks.words(block)
+            words = textblocks.words_and_marks(block)
             data, firsts, sizes = textblocks.joined(block.data), words.firsts, words.ends - words.starts
         else:
             data, firsts, sizes = block.data, np.arange(block.rows + 1), np.diff(block.offsets)
@@ -265,7 +265,7 @@ def pack(documents: DataFrame, tokenizer: str, last: int, size: int = 4096, by_w
     ``tokenizer`` is the path of a tokenizer's JSON file on the machine that makes the plan.  Every document ends with
     the id ``last``; null and empty texts have only that one.  Sequences have ``size`` ids, except for a few last ones whose
     lengths are powers of two.  ``by_words`` encodes each distinct word once, which is much faster; it is right for
-    tokenizers that drop white space and join nothing across it.  Repeated rows are packed each on their own.
+    tokenizers that drop white space, join nothing across it, and join no letter with a following full stop, comma or the like.  Repeated rows are packed each on their own.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "packing")

@@ -18,6 +18,10 @@ BLOCK_ROWS = 1 << 14
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[*b".,;:!?"]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -101,6 +105,15 @@ def words(block: Block) -> Words:
     return runs(~_BLANK[block.data], block.offsets)
 
 
+def words_and_marks(block: Block) -> Words:
+    """All words of a block, those cut in two that have a letter A-Z or a-z before one of the marks ``.,;:!?``."""
+    whole = words(block)
+    cut = _LETTER[block.data[:-1]] & _MARK[block.data[1:]]
+    cut[block.offsets[(block.offsets > 0) & (block.offsets < len(block.data))] - 1] = False
+    starts, ends = (np.sort(np.append(own, np.flatnonzero(cut) + 1), kind="stable") for own in (whole.starts, whole.ends))
+    return Words(starts, ends, np.searchsorted(starts, block.offsets))
+
+
 def joined(data: np.ndarray) -> np.ndarray:
     """The bytes of all words, side by side."""
     return data[~_BLANK[data]]

@@ -54,7 +54,7 @@ def test_whole_table(spark, data_root, tokenizer, folder):
 
 def test_whole_texts_and_small_sequences(spark, tokenizer):
     rng = random.Random(1)
-    texts = [" ".join(rng.choices(["tea", "Ünïted", "́x", "don't", "<|endoftext|>", "12.5", "\U0001f600\n"], k=rng.randrange(90))) for _ in range(900)]
+    texts = [" ".join(rng.choices(["tea", "Ünïted", "́x", "don't", "<|endoftext|>", "12.5", "a.b,c", "end.", ".", "\U0001f600\n"], k=rng.randrange(90))) for _ in range(900)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     encode = Tokenizer.from_file(tokenizer)
     expected = {key: encode.encode(text, add_special_tokens=False).ids + [5] for key, text in enumerate(texts)}
