@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tessera.plans import als, classify, patterns, quotes, recommend, reviews, text, viewlog, weblog
+from tessera.plans import als, classify, events, patterns, quotes, recommend, reviews, text, viewlog, weblog
 from tessera.session import build_session
 from tessera.streaming import windows
 
@@ -54,6 +54,8 @@ JOBS = {
     "quotes_pct_change": quotes.pct_change_job, "quotes_moving_average": quotes.moving_average_job,
     "quotes_layout_by_year": quotes.layout_by_year_job, "quotes_missing_days": quotes.missing_days_job,
     "quotes_yearly_summary": quotes.yearly_summary_job,
+    "quotes_layout_read_back": quotes.read_year_job, "train_test_users": reviews.common_users_job,
+    "menu_category_report": reviews.ask_reviews_job, "events_parse_props": events.parse_props_job,
     "viewlog_parse": viewlog.parse_job, "viewlog_heavy_users": viewlog.heavy_users_job,
     "viewlog_heavy_user_pages": viewlog.heavy_user_pages_job, "viewlog_daypart_counts": viewlog.daypart_counts_job,
     "viewlog_line_search": viewlog.line_search_job,

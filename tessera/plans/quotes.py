@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.layout import write_buckets, year_bucket
+from tessera.operators.layout import read_bucket, write_buckets, year_bucket
 from tessera.operators.ranking import with_row_index
 from tessera.schemas import columns
-from tessera.session import run_dir
-from tessera.sources.files import read_table
+from tessera.session import run_dir, work_root
+from tessera.sources import catalog
+from tessera.sources.files import read_quoted, read_table
 
 QUOTES_SCHEMA = columns(
     "symbol string, trade_date string, open double, high double, close double, low double, volume double, "
@@ -103,12 +104,16 @@ def moving_average_job(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 LAYOUT_COLUMNS = ["bucket", "symbol", "trade_date", "open", "close"]
 
 
+def write_by_year(quotes: DataFrame, path: str, years: Sequence[int]) -> None:
+    """Write quotes in one folder per listed year and one ``other`` folder, all columns kept."""
+    write_buckets(quotes.withColumn("bucket", year_bucket(trading_day(), years)), "bucket", path)
+
+
 def layout_by_year_job(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2013, 2014, 2015),
                        output_dir: str | None = None) -> DataFrame:
     """Write quotes in one folder per listed year and one ``other`` folder, all columns kept."""
     out = run_dir(spark, "quotes_layout_by_year", output_dir)
-    quotes = read_quotes(spark, tables_dir).withColumn("bucket", year_bucket(trading_day(), years))
-    write_buckets(quotes, "bucket", f"{out}/quotes_by_year")
+    write_by_year(read_quotes(spark, tables_dir), f"{out}/quotes_by_year", years)
     schema = columns("symbol string, trade_date string, open double, close double, bucket string")
     return spark.read.schema(schema).parquet(f"{out}/quotes_by_year").select(*LAYOUT_COLUMNS)
 
@@ -120,6 +125,36 @@ FROM daily_quotes
 """
 
 
+def read_year_job(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2022, 2023, 2024), bucket: str = "2023",
+                  output_dir: str | None = None) -> DataFrame:
+    """Quotes of one listed year, or ``other``, read back from its folder of the layout by year."""
+    if bucket not in {"other", *map(str, years)}:
+        raise ValueError(f"no folder for {bucket!r}: choose one of {[*map(str, years), 'other']}")
+    out = f"{run_dir(spark, 'quotes_layout_read_back', output_dir)}/quotes_by_year"
+    write_by_year(read_quotes(spark, tables_dir), out, years)
+    return read_bucket(spark, out, "bucket", bucket, QUOTES_SCHEMA)
+
+
+READ_YEAR_SQL = "SELECT '2023' AS bucket, * FROM daily_quotes WHERE year(CAST(trade_date AS DATE)) = 2023"
+
+
+def load_delimited(spark: SparkSession, files: str, database: str = "market", table: str = "daily_quotes", sep: str = ",",
+                   location: str | None = None) -> DataFrame:
+    """Replace a catalog table's content with the vendor's delimited quote files and read the table back.
+
+    Every file starts with a line that names its columns.  Database and table are created if absent; ``location`` is the
+    folder of a new database, by default in the shared work folder.
+    """
+    base = location or f"{work_root(spark)}/warehouse/{database}.db"
+    catalog.create_database(spark, database, base)
+    catalog.create_table(spark, database, table, QUOTES_SCHEMA, location=f"{base}/{table}")
+    catalog.overwrite_table(read_quoted(spark, files, QUOTES_SCHEMA, sep), database, table)
+    return spark.table(f"`{database}`.`{table}`")
+
+
+LOAD_DELIMITED_SQL = "SELECT * FROM daily_quotes"
+
+
 def missing_days(quotes: DataFrame) -> DataFrame:
     """(symbol, date) pairs inside the symbol's range on which the market traded but the symbol has no row.
 

@@ -18,6 +18,7 @@ from tessera.operators.ranking import materialize, top_k, with_row_index
 from tessera.operators.sets import subtract_keep_duplicates
 from tessera.schemas import columns
 from tessera.session import run_dir, table_path
+from tessera.sources.catalog import query
 from tessera.sources.files import read_table, write_json, write_tuples
 
 REVIEWS_SCHEMA = columns("user_id string, meal_id string, rating double, review string, review_time bigint")
@@ -518,6 +519,47 @@ def test_minus_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return test_minus_validation(pipe.part("test"), pipe.part("validation"))
 
 
+def common_users(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Users with rows in both sets, and how many distinct items each has in ``test``.
+
+    Only these can be scored: the recommender has learned from them and there is something to compare with.
+    """
+    both = train.select("user").intersect(test.select("user"))
+    items = test.select("user", "item").distinct().groupBy("user").agg(F.count(F.lit(1)).alias("test_items"))
+    return items.join(both, "user", "left_semi")
+
+
+COMMON_USERS_SQL = f"""
+WITH s AS ({TIME_SPLIT_SQL}), d AS ({USER_DICTIONARY_SQL}),
+b AS (SELECT "user" FROM s WHERE part = 'train' INTERSECT SELECT "user" FROM s WHERE part = 'test')
+SELECT b."user", any_value(d.user_id) AS user_id, count(DISTINCT s.item) AS test_items
+FROM b JOIN s ON s."user" = b."user" AND s.part = 'test' JOIN d ON d.code = b."user" GROUP BY 1
+"""
+
+
+def common_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users on whom a recommender can be scored: those with both training and test ratings."""
+    pipe = ReviewPipeline(spark, tables_dir, run_dir(spark, "train_test_users"))
+    names = pipe.users().select(F.col("code").alias("user"), "user_id")
+    return common_users(pipe.part("train"), pipe.part("test")).join(names, "user").select("user", "user_id", "test_items")
+
+
+# --- questions in SQL ----------------------------------------------------------------------
+
+CATEGORY_REPORT = """
+WITH meals AS (SELECT category, count(*) AS meals FROM meal_menu GROUP BY category),
+rated AS (SELECT m.category, count(*) AS reviews, count(DISTINCT r.user_id) AS reviewers, avg(r.rating) AS avg_rating
+          FROM meal_reviews r JOIN meal_menu m ON r.meal_id = m.meal_id GROUP BY m.category)
+SELECT meals.category, meals.meals, coalesce(rated.reviews, 0) AS reviews, coalesce(rated.reviewers, 0) AS reviewers, rated.avg_rating
+FROM meals LEFT JOIN rated ON meals.category IS NOT DISTINCT FROM rated.category
+"""
+
+
+def ask_reviews_job(spark: SparkSession, tables_dir: str, text: str = CATEGORY_REPORT) -> DataFrame:
+    """The rows of an SQL text about ``meal_reviews`` and ``meal_menu``; by default, a report per menu category."""
+    return query(spark, text, {"meal_reviews": read_reviews(spark, tables_dir), "meal_menu": read_menu(spark, tables_dir)})
+
+
 def activity_filter(rows: DataFrame, key: str, min_rows: int) -> DataFrame:
     """Rows of the ``key`` values having at least ``min_rows`` rows."""
     if min_rows <= 1:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +34,24 @@ def overwrite_table(df: DataFrame, database: str, table: str) -> None:
     df.sparkSession.catalog.dropTempView(view)
 
 
+def query(spark: SparkSession, text: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of an SQL text that may name the given tables besides those of the catalog.
+
+    The names hold while the text is analysed.  Views that the session had under them before are put back.
+    """
+    before = {name: spark.table(f"`{name}`") for name in tables if any(found.isTemporary for found in spark.catalog.listTables(pattern=name))}
+    try:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(text)
+    finally:
+        for name in tables:
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """Names of the tables of one database."""
     return [t.name for t in spark.catalog.listTables(database)]

@@ -8,6 +8,8 @@ its plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -49,6 +51,29 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
             .option("quote", "").option("mode", mode).csv(path))
 
 
+def write_quoted(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+    """Delimited text with a header line per file, quoted only where needed.
+
+    A null is an empty field and an empty text is ``""``; a quote inside a field is doubled.
+    """
+    (df.write.mode(mode).option("sep", sep).option("header", True).option("escape", '"')
+       .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_quoted(spark: SparkSession, path: str, schema: StructType, sep: str = ",", line_breaks: bool = False) -> DataFrame:
+    """Delimited text as :func:`write_quoted` writes it, with fields cast to a declared schema.
+
+    The first line of each file is its header, which must name the columns in order.  ``line_breaks`` allows them inside
+    quoted fields; each file is then read by one task, otherwise large files are split.
+    """
+    unwritten = uuid.uuid4().hex  # Spark puts it in place of empty fields; no text is equal to it, so ``""`` stays text
+    return (spark.read.schema(schema).option("sep", sep).option("header", True).option("enforceSchema", False)
+            .option("escape", '"').option("nullValue", unwritten).option("emptyValue", "").option("multiLine", line_breaks)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST").csv(path))
+
+
 def tuple_text(*cols: Column | str) -> Column:
     """Render fields as one ``(a,b,c)`` line, the format passed between pipeline stages; a null is an empty field."""
     fields = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
@@ -86,12 +111,22 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 # With every field quoted, a null and an empty string would both be written as "";
 # nulls are therefore written as a field holding only the NUL character.
+# A text of NUL characters alone gets one more, which reading takes away.
 CSV_NULL = "\u0000"
 
 
+def _only_nuls(name: str) -> Column:
+    return (F.col(f"`{name}`") != "") & (F.btrim(F.col(f"`{name}`"), F.lit(CSV_NULL)) == "")
+
+
+def _texts(schema: StructType) -> list[str]:
+    return [field.name for field in schema.fields if isinstance(field.dataType, StringType)]
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Quoted CSV with a header; values are written exactly, blanks included."""
-    (df.write.mode(mode)
+    longer = {name: F.when(_only_nuls(name), F.concat(F.col(f"`{name}`"), F.lit(CSV_NULL))).otherwise(F.col(f"`{name}`")) for name in _texts(df.schema)}
+    (df.withColumns(longer).write.mode(mode)
        .option("header", True)
        .option("quoteAll", True)
        .option("escape", '"')
@@ -101,13 +136,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read quoted CSV written by :func:`write_csv` with a declared schema.
 
     Fields holding only the NUL character are nulls; empty fields are empty
     strings.  ``multiLine`` keeps values with embedded line breaks whole.
     """
-    return (spark.read.schema(schema)
+    rows = (spark.read.schema(schema)
             .option("header", True)
             .option("escape", '"')
             .option("nullValue", CSV_NULL)
@@ -116,6 +151,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
+    shorter = {name: F.when(_only_nuls(name), F.substr(F.col(f"`{name}`"), F.lit(2))).otherwise(F.col(f"`{name}`")) for name in _texts(schema)}
+    return rows.withColumns(shorter)
 
 
 def write_checked(rows: DataFrame, ok: Column, path: str) -> None:
