@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import matches
 from tessera.plans import als, classify, patterns, text
 
 
@@ -99,7 +100,7 @@ def test_unseen_serving_is_exact_for_light_and_heavy_users(spark, planted_rating
     scores = _factor_scores(model)
     users = planted_ratings.select("user").distinct()
     got = {}
-    for r in als.recommend_unseen(model, planted_ratings, users, k=3, spare=4).collect():
+    for r in als.recommend_unseen(model, planted_ratings, users, k=3).collect():
         got.setdefault(r.user, []).append((r.pos, r.item))
     rated = {}
     for r in planted_ratings.collect():
@@ -110,6 +111,29 @@ def test_unseen_serving_is_exact_for_light_and_heavy_users(spark, planted_rating
         assert [i for _, i in sorted(got.get(u, []))] == cands
 
 
+def test_ties_are_cut_by_id_in_every_block(spark):
+    equal = spark.createDataFrame([(n, [0.1, 0.7, 0.3]) for n in range(30)], "id int, features array<float>")
+    for block in (4, 1000):
+        best = matches.best_matches(equal, equal, 10, block=block)
+        assert best.groupBy("left").agg(F.sort_array(F.collect_list("right")).alias("r")).select("r").distinct().collect() == [(list(range(10)),)]
+        assert best.where("pos <> right + 1").isEmpty() and best.select("score").distinct().count() == 1
+
+
+def test_best_matches_equal_brute_force(spark):
+    rng = random.Random(2)
+    left, right = ({n * 3: [float(rng.randrange(-3, 4)) for _ in range(4)] for n in range(size)} for size in (50, 70))
+    without = {(a, b) for a in left for b in right if rng.random() < a / 150}  # up to all of them
+    tables = [spark.createDataFrame(list(side.items()), "id int, features array<float>") for side in (left, right)]
+    pairs = spark.createDataFrame([*without, *list(without)[:9]], "left int, right int")
+    expected = []
+    for a, own in left.items():
+        scores = sorted((-sum(x * y for x, y in zip(own, other)), b) for b, other in right.items() if (a, b) not in without)
+        expected += [(a, pos, b, -score) for pos, (score, b) in enumerate(scores[:7], 1)]
+    for block in (9, 1000):
+        assert sorted(map(tuple, matches.best_matches(*tables, 7, without=pairs, block=block).collect())) == sorted(expected)
+    assert matches.best_matches(tables[0].limit(0), tables[1], 7).isEmpty()
+
+
 def test_naive_bayes_beats_majority_class(spark):
     # made-up count points: the label decides which features are large
     rng = random.Random(5)
