@@ -10,7 +10,7 @@ Scale notes:
 * Training rows are first counted per (key, other, rating), so a user who
   re-rated the same meal many times joins once with a multiplicity; the
   self-join's work per user is bounded by distinct items, not rows, and
-  adaptive execution splits a skewed join key across tasks.
+  the pairs of a popular key are dealt over many tasks.
 * Half of the pair matrix is built (``a < b``) and mirrored afterwards.
 * Candidate lists join every rated item only to its top ``n`` neighbours
   (and, user-based, every neighbour to its first ``n`` items).  With the
@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import self_pairs
 from tessera.operators.ranking import top_n_per_group
 from tessera.operators.sets import remove_one_per_match
 from tessera.plans.reviews import ReviewPipeline, TIME_SPLIT_SQL, activity_filter, read_menu
@@ -43,9 +44,8 @@ def similarity(rows: DataFrame, via: str, node: str) -> DataFrame:
     """
     means = rows.groupBy(node).agg(F.avg("rating").alias("_mean"))
     weighted = rows.groupBy(via, node, "rating").agg(F.count(F.lit(1)).alias("_m"))
-    a, b = weighted.alias("a"), weighted.alias("b")
-    pairs = a.join(b, (F.col(f"a.{via}") == F.col(f"b.{via}")) & (F.col(f"a.{node}") < F.col(f"b.{node}")))
-    numer = (pairs.groupBy(F.col(f"a.{node}").alias("lo"), F.col(f"b.{node}").alias("hi"))
+    pairs = self_pairs(weighted, via, node)
+    numer = (pairs.groupBy(F.least(f"a.{node}", f"b.{node}").alias("lo"), F.greatest(f"a.{node}", f"b.{node}").alias("hi"))
                   .agg(F.sum(F.least(F.col("a.rating"), F.col("b.rating")) * F.col("a._m") * F.col("b._m"))
                        .alias("_num")))
     ma, mb = means.alias("ma"), means.alias("mb")
