@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from tessera.plans import classify, reviews, weblog
 from tessera.sources.files import write_lines
 from tessera.streaming import feeds
@@ -15,11 +17,11 @@ def test_huge_numbers_lose_no_line(spark):
     assert [row.point_id for row in bad.collect()] == [3]
 
 
-def test_long_dwell_is_invalid_and_dwell_is_kept_as_parsed(spark):
+def test_any_decimal_dwell_is_valid(spark):
     when = datetime.datetime(2026, 4, 1)
-    rows = [(when, "a,1,1," + "9" * 25 + ",0"), (when, "b,1,1,0.1234567891,0")]
-    found = feeds.parse_heat(spark.createDataFrame(rows, "event_ts timestamp, line string")).collect()
-    assert [(row.page, row.dwell) for row in found] == [("b", 0.1234567891)]
+    lines = ["a,1,1," + "9" * 25 + ",0", "b,1,1,0.1234567891,0", "c,2,3,1.5,1", "d,1,1," + "9" * 400 + ",0"]
+    found = feeds.parse_heat(spark.createDataFrame([(when, line) for line in lines], "event_ts timestamp, line string")).collect()
+    assert [(row.page, row.dwell, pytest.approx(row.heat)) for row in found] == [("a", 1e25, 4e24), ("b", 0.1234567891, 1.0 + 0.4 * 0.1234567891), ("c", 1.5, 4.5)]
 
 
 def test_backslash_is_literal_in_patterns(spark):
