@@ -177,8 +177,7 @@ def test_word_vectors_and_synonyms(spark):
         filler = " ".join(rng.choice(["stone", "river", "cloud", "paper", "lamp"]) for _ in range(4))
         docs.append((d, f"the {animal} sat on the mat {filler}\nthe {animal} ate food"))
     frame = spark.createDataFrame(docs, text.DOCS_SCHEMA)
-    model = text.fit_word2vec(frame, seed=7, size=20, iterations=5, partitions=1)
-    vectors = text.word_vectors(model)
+    vectors = text.word_vectors(frame, seed=7)
     assert vectors.where(F.col("word") == "").count() == 0
     near = text.synonyms(vectors, "cat", k=5).collect()
     assert [r.rank for r in near] == [1, 2, 3, 4, 5]
@@ -187,3 +186,20 @@ def test_word_vectors_and_synonyms(spark):
     sims = {r.word: r.similarity for r in text.synonyms(vectors, "cat", k=50).collect()}
     assert sims["dog"] > sims["stone"]
     assert text.synonyms(vectors, "no-such-word").count() == 0
+
+
+def test_word_vectors_repeat_whatever_the_partitions(spark):
+    rng = random.Random(2)
+    words = ["oak", "elm", "fir", "ash", "the", "a", "of", ""]
+    docs = [(d, " ".join(rng.choice(words) for _ in range(rng.randrange(40)))) for d in range(200)] + [(200, None), (201, "")]
+    frame = spark.createDataFrame(docs, text.DOCS_SCHEMA)
+    one, other = (sorted(text.word_vectors(frame.repartition(parts), seed=1).collect()) for parts in (1, 7))
+    assert one == other and {row.word for row in one} == set(words) - {""}
+    assert sorted(text.word_vectors(frame, seed=2).collect()) != one
+
+
+def test_synonyms_follow_the_documents(spark, tmp_path):
+    for friend in ("oak", "elm"):
+        rows = [(n, f"tall {friend} tree stands here\nsome other words go there") for n in range(8)]
+        spark.createDataFrame(rows, text.DOCS_SCHEMA).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        assert friend in {row.word for row in text.synonyms_job(spark, str(tmp_path), "tree").collect()}
