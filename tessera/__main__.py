@@ -68,6 +68,12 @@ JOBS = {
     "page_heat_leaderboard": windows.page_heat_leaderboard_job,
     "keyword_window_counts": windows.keyword_window_counts_job,
     "keyword_leaderboard": windows.keyword_leaderboard_job, "keyword_window_rows": windows.keyword_window_rows_job,
+    "keyword_trends": windows.keyword_trends_job,
+    "quotes_daily_panel": quotes.daily_panel_job,
+    "quotes_forecast_backtest": quotes.forecast_backtest_job,
+    "weblog_visits": weblog.visits_job,
+    "basket_offers": patterns.offers_job,
+    "recommender_comparison": als.comparison_job,
     "keyword_counts_sequence_file": windows.keyword_counts_sequence_file_job,
 }
 

@@ -46,3 +46,20 @@ def itemsets_job(spark: SparkSession, tables_dir: str, min_support: float = 0.2)
 def rules_job(spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.8) -> DataFrame:
     """Association rules with a single-item consequent and at least ``min_confidence``."""
     return rules(fit_fp_growth(read_baskets(spark, tables_dir), min_support, min_confidence), min_confidence)
+
+
+def offers(baskets: DataFrame, found: DataFrame) -> DataFrame:
+    """Items that rules suggest to each basket and that it does not hold, at their highest ``confidence``.
+
+    ``baskets`` has ``basket_id`` and distinct ``items``.  A basket meets only the rules whose first item it holds.
+    """
+    held = baskets.select("basket_id", "items", F.explode("items").alias("_first"))
+    suited = held.join(found.withColumn("_first", F.col("antecedent")[0]), "_first").where(
+        (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent")))
+    return suited.groupBy("basket_id", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+
+
+def offers_job(spark: SparkSession, tables_dir: str, min_support: float = 0.2, min_confidence: float = 0.8) -> DataFrame:
+    """Items that the association rules suggest to each basket and that it does not hold yet."""
+    baskets = read_baskets(spark, tables_dir)
+    return offers(basket_items(baskets), rules(fit_fp_growth(baskets, min_support, min_confidence), min_confidence))

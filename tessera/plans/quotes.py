@@ -212,3 +212,62 @@ FROM d GROUP BY 1, 2
 def yearly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and year: trading days, suspended days, and the range and mean of positive closes."""
     return yearly_summary(read_quotes(spark, tables_dir))
+
+
+def daily_panel(quotes: DataFrame) -> DataFrame:
+    """One row per symbol and market day within the symbol's range, whether it was quoted or not.
+
+    ``close`` is the day's positive close, or else the latest one before it, or null if there is none.
+    """
+    dated = one_row_per_day(quotes).select("symbol", trading_day().alias("trade_date"), F.when(F.col("close") > 0, F.col("close")).alias("_own"))
+    dated = dated.where(F.col("trade_date").isNotNull())
+    days = dated.select("symbol", "trade_date").unionByName(missing_days(quotes))
+    panel = dated.join(days, ["symbol", "trade_date"], "right")
+    return panel.select("symbol", "trade_date", F.col("_own").isNotNull().alias("quoted"), F.last("_own", ignorenulls=True).over(_series()).alias("close"))
+
+
+DAILY_PANEL_SQL = f"""
+WITH own AS (SELECT DISTINCT ON (symbol, trade_date) symbol, CAST(trade_date AS DATE) AS trade_date, CASE WHEN close > 0 THEN close END AS own
+             FROM daily_quotes),
+a AS (SELECT * FROM own UNION ALL SELECT symbol, trade_date, NULL FROM ({MISSING_DAYS_SQL}))
+SELECT symbol, trade_date, own IS NOT NULL AS quoted, last_value(own IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date) AS close FROM a
+"""
+
+
+def daily_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing price of every symbol on every market day, carried over days without a quote."""
+    return daily_panel(read_quotes(spark, tables_dir))
+
+
+def forecast_backtest(quotes: DataFrame, value: str = "open", windows: Sequence[int] = (5, 10, 20)) -> DataFrame:
+    """How well the mean of the ``n`` values before it forecasts each value of a symbol, for several ``n``.
+
+    Zero and missing values are dropped first.  All ``n`` are scored on the same rows, those after the longest window;
+    a symbol without such rows has no result.  ``best`` marks the lowest error, rounded to six decimals, and the
+    smallest ``n`` of equal ones.
+    """
+    kept = one_row_per_day(quotes).where(F.col(value) != 0).select("symbol", "trade_date", F.col(value).alias("_value"))
+    place = F.row_number().over(_series()).alias("_place")
+    squares = [(F.pow(F.avg("_value").over(_series().rowsBetween(-n, -1)) - F.col("_value"), F.lit(2))).alias(f"_{n}") for n in windows]
+    errors = kept.select("symbol", place, *squares).where(F.col("_place") > max(windows)).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("days"), *(F.round(F.sqrt(F.avg(f"_{n}")), 6).alias(f"_{n}") for n in windows))
+    tried = F.array(*(F.struct(F.col(f"_{n}").alias("rmse"), F.lit(n).alias("n")) for n in windows))
+    return errors.select("symbol", "days", F.array_min(tried).alias("_best"), F.inline(tried)).select(
+        "symbol", "n", "days", "rmse", (F.col("n") == F.col("_best.n")).alias("best"))
+
+
+FORECAST_BACKTEST_SQL = """
+WITH d AS (SELECT DISTINCT ON (symbol, trade_date) symbol, trade_date, open FROM daily_quotes),
+k AS (SELECT * FROM d WHERE open <> 0),
+w AS (SELECT symbol, open, row_number() OVER s AS i, avg(open) OVER (s ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS f5,
+             avg(open) OVER (s ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS f10, avg(open) OVER (s ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS f20
+      FROM k WINDOW s AS (PARTITION BY symbol ORDER BY trade_date)),
+e AS (SELECT symbol, unnest([5, 10, 20]) AS n, open, unnest([f5, f10, f20]) AS f FROM w WHERE i > 20),
+r AS (SELECT symbol, n, count(*) AS days, round(sqrt(avg((f - open) * (f - open))), 6) AS rmse FROM e GROUP BY 1, 2)
+SELECT symbol, n, days, rmse, row_number() OVER (PARTITION BY symbol ORDER BY rmse, n) = 1 AS best FROM r
+"""
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the five-, ten- and twenty-day moving average as a forecast of each symbol's open, the best one marked."""
+    return forecast_backtest(read_quotes(spark, tables_dir))

@@ -182,6 +182,12 @@ def micro_at_k(lists: DataFrame, train: DataFrame, test: DataFrame, ks: Sequence
     has no hits.  Recall divides all hits by all test pairs of those users,
     precision by users times ``k``; F1 is null when both are 0.
     """
+    return micro_with_counts(lists, train, test, ks, min_rated).drop("users", "hits")
+
+
+def micro_with_counts(lists: DataFrame, train: DataFrame, test: DataFrame, ks: Sequence[int] = DEFAULT_KS,
+                      min_rated: int = 1) -> DataFrame:
+    """The result of :func:`micro_at_k` with the evaluated ``users`` and their ``hits``."""
     active = activity_filter(test.select("user", "item"), "user", min_rated)
     pairs = active.distinct().join(train.select("user").distinct(), "user", "left_semi")
     per_user = (pairs.groupBy("user").agg(F.count(F.lit(1)).alias("_t"))
@@ -194,7 +200,8 @@ def micro_at_k(lists: DataFrame, train: DataFrame, test: DataFrame, ks: Sequence
         recall = F.try_divide(F.col(f"_hits{k}") * 100.0, F.col("_pairs"))
         precision = F.try_divide(F.col(f"_hits{k}") * 100.0, F.col("_users") * k)
         f1 = F.when(recall + precision > 0, 2 * precision * recall / (precision + recall))
-        return [recall.cast("double").alias("recall"), precision.cast("double").alias("precision"),
+        return [F.col("_users").alias("users"), F.coalesce(f"_hits{k}", F.lit(0)).cast("bigint").alias("hits"),
+                recall.cast("double").alias("recall"), precision.cast("double").alias("precision"),
                 f1.cast("double").alias("f1")]
     return _rows_per_k(stats, ks, fields)
 

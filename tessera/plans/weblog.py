@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -554,3 +554,51 @@ FROM t GROUP BY 1
 def hits_by_daypart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per part of the day of the hit log."""
     return hits_by_daypart(read_hits(spark, tables_dir))
+
+
+# --- visits -----------------------------------------------------------------------------
+
+def _joined_runs(runs: DataFrame, by: Sequence[str], gap_ms: int) -> DataFrame:
+    """Number and merge the runs of each ``by`` value that lie no more than ``gap_ms`` apart."""
+    order = Window.partitionBy(*by).orderBy("start_ms")
+    idle = F.col("start_ms") - F.lag("end_ms").over(order)
+    numbered = runs.withColumn("_new", F.when(idle <= gap_ms, 0).otherwise(1)).withColumn(
+        "visit_no", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*by, "visit_no").agg(
+        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("hits").alias("hits"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def visits(hits: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Each visitor's hits in visits that are separated by more than ``gap_ms`` without a hit.
+
+    Hits at the same time are ordered by URL, nulls first.  The hits of one hour are joined first, so that a crawler's
+    log is spread over many tasks; what is then left of a visitor grows with time, not with hits.
+    """
+    page = F.struct("time_stamp", "visiturl")
+    each = hits.where("userid IS NOT NULL").select(
+        "userid", F.floor(F.col("time_stamp") / 3_600_000).alias("_hour"), F.col("time_stamp").alias("start_ms"),
+        F.col("time_stamp").alias("end_ms"), F.lit(1).cast("long").alias("hits"), page.alias("first"), page.alias("last"))
+    hourly = _joined_runs(each, ["userid", "_hour"], gap_ms).drop("_hour", "visit_no")
+    return _joined_runs(hourly, ["userid"], gap_ms).select(
+        "userid", "visit_no", "start_ms", "end_ms", "hits", F.col("first.visiturl").alias("entry_url"),
+        F.col("last.visiturl").alias("exit_url"))
+
+
+VISITS_SQL = """
+WITH h AS (SELECT userid, time_stamp, visiturl,
+                  time_stamp - lag(time_stamp) OVER (PARTITION BY userid ORDER BY time_stamp, visiturl NULLS FIRST) AS idle
+           FROM site_hits WHERE userid IS NOT NULL),
+v AS (SELECT *, sum(CASE WHEN idle <= 1800000 THEN 0 ELSE 1 END)
+                OVER (PARTITION BY userid ORDER BY time_stamp, visiturl NULLS FIRST ROWS UNBOUNDED PRECEDING) AS visit_no FROM h),
+p AS (SELECT *, row_number() OVER (PARTITION BY userid, visit_no ORDER BY time_stamp, visiturl NULLS FIRST) AS i,
+             count(*) OVER (PARTITION BY userid, visit_no) AS n FROM v)
+SELECT userid, CAST(visit_no AS BIGINT) AS visit_no, min(time_stamp) AS start_ms, max(time_stamp) AS end_ms, count(*) AS hits,
+       max(visiturl) FILTER (WHERE i = 1) AS entry_url, max(visiturl) FILTER (WHERE i = n) AS exit_url
+FROM p GROUP BY 1, 2
+"""
+
+
+def visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of every visitor, ended by more than thirty idle minutes, with their entry and exit pages."""
+    return visits(read_hits(spark, tables_dir))
