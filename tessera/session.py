@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +77,17 @@ def run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
     return f"{base}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in the shared work folder for the steps of one run of ``job``; it is deleted at the end."""
+    folder = run_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
