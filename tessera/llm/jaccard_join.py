@@ -34,12 +34,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm import textblocks
 from tessera.llm.components import components
-from tessera.llm.sampling import broadcast_if_small
-from tessera.session import ensure_checkpoint_dir, run_dir, table_path
+from tessera.session import ensure_checkpoint_dir, run_dir, scratch_dir, table_path
 
 
 BINS = 1024
-LARGEST_WINDOW = 16_384  # separation takes about 10 KB of memory for each set
+LARGEST_WINDOW = 4096  # separation compares the sets of a window with each other
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -188,7 +187,7 @@ def separate(placed: DataFrame, sketches: DataFrame, percent: int, largest: int,
     """
     window = F.floor(F.log("n_shingles") / math.log(100 / percent)).cast("int")
     windows = placed.join(sketches, "code").withColumn("window", F.explode(F.array(window, window - 1)))
-    crowded = broadcast_if_small(save(windows.groupBy("region", "window").count().where(F.col("count") > largest).select("region", "window"), "crowded"))
+    crowded = save(windows.groupBy("region", "window").count().where(F.col("count") > largest).select("region", "window"), "crowded")
     whole = windows.join(crowded, ["region", "window"], "left_semi").select("region", F.col("code").alias("node"))
     others = windows.join(crowded, ["region", "window"], "left_anti").repartition("region", "window").sortWithinPartitions("region", "window")
     others = others.select("region", "window", "code", "n_shingles", "bins").mapInArrow(partial(_windows, percent=percent), "region long, node long")
@@ -208,49 +207,64 @@ def _difference(left: str | Column, right: str | Column) -> Column:
     return F.concat(F.array_except(left, right), F.array_except(right, left))
 
 
+def _near_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links to the set nearest to what its region's members are measured from, as the triangle inequality proves them."""
+    far = (100 + percent) * F.size("rest") - (100 - percent) * F.col("n")  # two sets with a sum of at most 0 are linked
+    placed = members.select("region", "node", far.alias("far"))
+    nearest = placed.groupBy("region").agg(F.min(F.struct("far", "node")).alias("nearest"))
+    near = placed.join(nearest, "region").where((F.col("far") + F.col("nearest.far") <= 0) & (F.col("node") != F.col("nearest.node")))
+    return near.select(F.col("node").alias("a"), F.col("nearest.node").alias("b")).distinct()
+
+
 def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links ``a``-``b`` that connect all sets that any chain of links inside a region connects.
 
     ``members`` has ``region``, ``node``, the set's size ``n`` and its ``rest``: its difference from a set that the
-    region's members share.  Every round at least halves the largest region, so rounds end.
+    region's members share.  Regions whose sets all have a connection already, in whatever region it was found, are done.
+    Every round at least halves the largest region, so rounds end.
     """
-    links = None
-    far = (100 + percent) * F.size("rest") - (100 - percent) * F.col("n")  # two sets with a sum of at most 0 are linked
-    while True:
-        sizes = members.groupBy("region").agg(F.count("*").alias("members"))
-        frequent = members.select("region", F.explode("rest").alias("shingle")).groupBy("region", "shingle").count().where("count > 1").join(sizes, "region").where("2 * count > members")
+    links = save(_near_links(members, percent), "links")
+
+    def unsettled(rows: DataFrame) -> DataFrame:
+        rows = rows.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        open_regions = rows.groupBy("region").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        return save(rows.join(open_regions.select("region", "members"), "region"), "unsettled")
+
+    members = unsettled(members)
+    while not members.isEmpty():
+        frequent = members.select("region", "members", F.explode("rest").alias("shingle")).groupBy("region", "members", "shingle").count().where("2 * count > members")
         centres = frequent.groupBy("region").agg(F.collect_list("shingle").alias("centre"))  # at most twice a mean difference
         rest = F.when(F.col("centre").isNull(), F.col("rest")).otherwise(_difference("rest", "centre"))
-        centred = members.join(centres, "region", "left").select("region", "node", "n", rest.alias("rest")).withColumn("far", far)
-        nearest = centred.groupBy("region").agg(F.min(F.struct("far", "node")).alias("nearest"))
-        centred = save(centred.join(nearest, "region").withColumn("near", F.col("far") + F.col("nearest.far") <= 0), "centred")
-        found = centred.where("near and node <> nearest.node").select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-
-        rests = centred.select("region", "node", "n", "near", F.size("rest").alias("size"), F.explode("rest").alias("shingle"))
-        shared = rests.groupBy("region", "shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code"), F.bool_and("near").alias("joined"))
+        centred = save(members.join(centres, "region", "left").select("region", "node", "n", rest.alias("rest")), "centred")
+        links = save(links.unionByName(_near_links(centred, percent)), "links")
+
+        centred = unsettled(centred)
+        rests = centred.select("region", "node", "component", "n", F.size("rest").alias("size"), F.explode("rest").alias("shingle"))
+        shared = rests.groupBy("region", "shingle").agg(
+            F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code"), (F.min("component") == F.max("component")).alias("joined"))
         shared = shared.where("count > 1")
         listed = rests.join(shared, ["region", "shingle"]).groupBy("region", "node", "n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "code", "shingle", "joined"))).alias("shared"))
         most = F.floor(F.col("n") * (100 - percent) / percent) + 1 - (F.col("size") - F.size("shared"))  # shingles of its own come first
         rarest = listed.select("region", "node", F.explode(F.slice("shared", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("own")).where("not own.joined")
         inner = save(rarest.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node").distinct(), "inner")
         same = inner.groupBy("inner").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code")).where("count > 1")
-        once = same.groupBy("count", "code").agg(F.min("inner").alias("inner")).select("inner")  # the same sets may meet in many regions
-        members = save(inner.join(once, "inner").join(centred.select("region", "node", "n", "rest"), ["region", "node"]).select(F.col("inner").alias("region"), "node", "n", "rest"), "members")
-        if members.isEmpty():
-            return links
+        once = same.groupBy("count", "code").agg(F.min("inner").alias("inner")).select("inner", F.col("count").alias("members"))  # the same sets may meet in many regions
+        members = save(inner.join(once, "inner").join(centred.drop("members"), ["region", "node"]).select(F.col("inner").alias("region"), "members", "node", "n", "rest"), "members")
+    return links
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, largest_window: int = LARGEST_WINDOW) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, largest_window: int = LARGEST_WINDOW, folder: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document.
 
     A text's set has its distinct runs of ``words`` words, lower-cased; a shorter text is one shingle.  Two texts link
     when the common shingles are at least ``percent`` percent of all that either has.  A text without words links with
     nothing and is its own component.  Documents without an id take part; a component of only such has a null id.
+
+    Steps are written to ``folder``, by default a new one, which the result is read from.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    folder = run_dir(spark, "near_duplicates")
+    folder = folder or run_dir(spark, "near_duplicates")
     saved = iter(range(1 << 30))
 
     def save(rows: DataFrame, name: str) -> DataFrame:
@@ -274,7 +288,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, lar
 
     used = placed.select("node").union(placed.select("region")).distinct().withColumnRenamed("node", "code")
     used = described.select("code", "doc_id", "n_shingles").join(used, "code").groupBy("code").agg(F.min("doc_id").alias("doc_id"))
-    used = broadcast_if_small(save(used, "used"))
+    used = save(used, "used")
     used = texts.alias("t").join(used.alias("u"), F.col("t.doc_id").eqNullSafe(F.col("u.doc_id"))).select("code", "text")
     sets = used.mapInArrow(partial(_sets, size=words), "code long, found long, shingles array<long>").where("code = found")
     sets = save(sets.select(F.col("code").alias("node"), "shingles").dropDuplicates(["node"]), "sets")
@@ -298,8 +312,12 @@ def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     Rows that repeat an id are kept or dropped together.  Documents without an id are kept.
     """
-    dropped = near_duplicates(documents, words, percent).where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    spark = documents.sparkSession
+    kept = f"{run_dir(spark, 'near_duplicates')}/dropped"
+    with scratch_dir(spark, "near_duplicates") as steps:
+        dropped = near_duplicates(documents, words, percent, folder=steps).where("doc_id <> component_id").select("doc_id").distinct()
+        dropped.write.parquet(kept)
+    return documents.join(spark.read.parquet(kept), "doc_id", "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

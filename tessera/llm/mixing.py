@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir, table_path
+from tessera.session import ensure_checkpoint_dir, run_dir, table_path
 
 ENTROPY_SHARE = 0.95
 MOST_REPEATS = 4.0
@@ -117,6 +117,13 @@ def realise(keyed: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     return taken.withColumns({"block_order": _order(seed, "pass", "source", "_block"), "order": _order(seed, "pass", "_key")}).drop("_key", "_block")
 
 
+def _stored(plan: DataFrame) -> DataFrame:
+    """The plan as a table, whose size Spark then knows: documents are shuffled to it only if it is large."""
+    path = f"{run_dir(plan.sparkSession, 'source_mixing')}/plan"
+    plan.write.parquet(path)
+    return plan.sparkSession.read.parquet(path)
+
+
 def mix(documents: DataFrame, budget: float | None = None, entropy_share: float = ENTROPY_SHARE, most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """The documents mixed to their sources' weights, with all their columns and the order of training.
 
@@ -125,7 +132,7 @@ def mix(documents: DataFrame, budget: float | None = None, entropy_share: float
     ensure_checkpoint_dir(documents.sparkSession)
     keyed = _with_keys(documents)
     counted = keyed.select("source", count_tokens("text").alias("tokens"), "_key", "_block").checkpoint()
-    return realise(keyed, plan(counted, budget, entropy_share, most_repeats, seed), seed)
+    return realise(keyed, _stored(plan(counted, budget, entropy_share, most_repeats, seed)), seed)
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,4 +140,4 @@ def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     documents = _with_keys(spark.read.parquet(table_path(tables_dir, "documents")))
     counted = documents.select("doc_id", "source", count_tokens("text").alias("tokens"), "_key", "_block").checkpoint()
-    return realise(counted, plan(counted))
+    return realise(counted, _stored(plan(counted)))

@@ -28,11 +28,3 @@ def training_texts(documents: DataFrame, rows: DataFrame, label: str, per_label:
     """``doc_id``, whole text and label of the sample; ``per_label`` bounds what is broadcast."""
     sample = training_rows(rows, label, per_label)
     return documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-
-
-MOST_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(stored: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of a few numbers per row for broadcast if its rows are few; a larger one is left to Spark."""
-    return F.broadcast(stored) if stored.limit(most_rows + 1).count() <= most_rows else stored
