@@ -207,49 +207,51 @@ def _difference(left: str | Column, right: str | Column) -> Column:
     return F.concat(F.array_except(left, right), F.array_except(right, left))
 
 
-def _near_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links to the set nearest to what its region's members are measured from, as the triangle inequality proves them."""
+def _nearest(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` with their region's ``nearest`` to what all are measured from, and whether they are ``near`` enough.
+
+    By the triangle inequality, near sets are linked to the nearest one.
+    """
     far = (100 + percent) * F.size("rest") - (100 - percent) * F.col("n")  # two sets with a sum of at most 0 are linked
-    placed = members.select("region", "node", far.alias("far"))
-    nearest = placed.groupBy("region").agg(F.min(F.struct("far", "node")).alias("nearest"))
-    near = placed.join(nearest, "region").where((F.col("far") + F.col("nearest.far") <= 0) & (F.col("node") != F.col("nearest.node")))
-    return near.select(F.col("node").alias("a"), F.col("nearest.node").alias("b")).distinct()
+    measured = members.withColumn("far", far)
+    nearest = measured.groupBy("region").agg(F.min(F.struct("far", "node")).alias("nearest"))
+    return measured.join(nearest, "region").select(*members.columns, "nearest.node", (F.col("far") + F.col("nearest.far") <= 0).alias("near")).toDF(*members.columns, "nearest", "near")
+
+
+def _near_links(members: DataFrame) -> DataFrame:
+    return members.where("near and node <> nearest").select(F.col("node").alias("a"), F.col("nearest").alias("b"))
 
 
 def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Links ``a``-``b`` that connect all sets that any chain of links inside a region connects.
 
     ``members`` has ``region``, ``node``, the set's size ``n`` and its ``rest``: its difference from a set that the
-    region's members share.  Regions whose sets all have a connection already, in whatever region it was found, are done.
-    Every round at least halves the largest region, so rounds end.
+    region's members share.  Regions whose sets are all connected by links to such sets, in whatever region, are done
+    at once.  Every round at least halves the largest of the others, so rounds end.
     """
-    links = save(_near_links(members, percent), "links")
-
-    def unsettled(rows: DataFrame) -> DataFrame:
-        rows = rows.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_regions = rows.groupBy("region").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        return save(rows.join(open_regions.select("region", "members"), "region"), "unsettled")
-
-    members = unsettled(members)
+    links = save(_near_links(_nearest(members, percent)).distinct(), "links")
+    labelled = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_regions = labelled.groupBy("region").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    members = save(labelled.join(open_regions.select("region", "members"), "region"), "open")
     while not members.isEmpty():
         frequent = members.select("region", "members", F.explode("rest").alias("shingle")).groupBy("region", "members", "shingle").count().where("2 * count > members")
         centres = frequent.groupBy("region").agg(F.collect_list("shingle").alias("centre"))  # at most twice a mean difference
         rest = F.when(F.col("centre").isNull(), F.col("rest")).otherwise(_difference("rest", "centre"))
-        centred = save(members.join(centres, "region", "left").select("region", "node", "n", rest.alias("rest")), "centred")
-        links = save(links.unionByName(_near_links(centred, percent)), "links")
-
-        centred = unsettled(centred)
-        rests = centred.select("region", "node", "component", "n", F.size("rest").alias("size"), F.explode("rest").alias("shingle"))
-        shared = rests.groupBy("region", "shingle").agg(
-            F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code"), (F.min("component") == F.max("component")).alias("joined"))
-        shared = shared.where("count > 1")
+        centred = members.join(centres, "region", "left").select("region", "node", "component", "n", rest.alias("rest"))
+        centred = save(_nearest(centred, percent), "centred")
+        links = links.unionByName(_near_links(centred))
+
+        rests = centred.select("region", "node", "component", "near", "n", F.size("rest").alias("size"), F.explode("rest").alias("shingle"))
+        joined = F.bool_and("near") | (F.min("component") == F.max("component"))
+        shared = rests.groupBy("region", "shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code"), joined.alias("joined")).where("count > 1")
         listed = rests.join(shared, ["region", "shingle"]).groupBy("region", "node", "n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "code", "shingle", "joined"))).alias("shared"))
         most = F.floor(F.col("n") * (100 - percent) / percent) + 1 - (F.col("size") - F.size("shared"))  # shingles of its own come first
         rarest = listed.select("region", "node", F.explode(F.slice("shared", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("own")).where("not own.joined")
         inner = save(rarest.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node").distinct(), "inner")
         same = inner.groupBy("inner").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code")).where("count > 1")
         once = same.groupBy("count", "code").agg(F.min("inner").alias("inner")).select("inner", F.col("count").alias("members"))  # the same sets may meet in many regions
-        members = save(inner.join(once, "inner").join(centred.drop("members"), ["region", "node"]).select(F.col("inner").alias("region"), "members", "node", "n", "rest"), "members")
+        members = inner.join(once, "inner").join(centred.select("region", "node", "component", "n", "rest"), ["region", "node"])
+        members = save(members.select(F.col("inner").alias("region"), "members", "node", "component", "n", "rest"), "members")
     return links
 
 
