@@ -241,13 +241,15 @@ def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, st
         centred = save(_nearest(centred, percent), "centred")
         links = links.unionByName(_near_links(centred))
 
-        rests = centred.select("region", "node", "component", "near", "n", F.size("rest").alias("size"), F.explode("rest").alias("shingle"))
+        spare = F.floor(F.col("n") * (100 - percent) / percent) + 1 - F.size("rest")
+        rests = centred.select("region", "node", "component", "near", spare.alias("spare"), F.explode("rest").alias("shingle"))
         joined = F.bool_and("near") | (F.min("component") == F.max("component"))
         shared = rests.groupBy("region", "shingle").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code"), joined.alias("joined")).where("count > 1")
-        listed = rests.join(shared, ["region", "shingle"]).groupBy("region", "node", "n", "size").agg(F.sort_array(F.collect_list(F.struct("count", "code", "shingle", "joined"))).alias("shared"))
-        most = F.floor(F.col("n") * (100 - percent) / percent) + 1 - (F.col("size") - F.size("shared"))  # shingles of its own come first
-        rarest = listed.select("region", "node", F.explode(F.slice("shared", 1, F.greatest(most, F.lit(0)).cast("int"))).alias("own")).where("not own.joined")
-        inner = save(rarest.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node").distinct(), "inner")
+        listed = rests.join(shared, ["region", "shingle"]).groupBy("region", "node", "spare").agg(F.sort_array(F.collect_list(F.struct("count", "code", "joined"))).alias("shared"))
+        most = F.greatest(F.col("spare") + F.size("shared"), F.lit(0)).cast("int")  # shingles of its own come first
+        rarest = F.array_distinct(F.filter(F.slice("shared", 1, most), lambda own: ~own["joined"]))  # shingles of the same sets make one region
+        inner = listed.select("region", "node", F.explode(rarest).alias("own"))
+        inner = save(inner.select(F.xxhash64("region", "own.count", "own.code").alias("inner"), "region", "node"), "inner")
         same = inner.groupBy("inner").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("code")).where("count > 1")
         once = same.groupBy("count", "code").agg(F.min("inner").alias("inner")).select("inner", F.col("count").alias("members"))  # the same sets may meet in many regions
         members = inner.join(once, "inner").join(centred.select("region", "node", "component", "n", "rest"), ["region", "node"])
