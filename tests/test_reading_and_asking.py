@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comparison import rows_of
 from tessera.plans import events, quotes, reviews
 from tessera.schemas import columns
+from tessera.sources import catalog, files
 from tessera.sources.catalog import query
 from tessera.sources.files import read_checked, read_csv, read_quoted, write_csv, write_quoted
 
@@ -101,3 +102,13 @@ def test_common_users_do_not_depend_on_the_order_of_sets(spark):
     assert rows_of(reviews.common_users(one, other)) == [(1, 2), (4, 1)]
     assert rows_of(reviews.common_users(other, one)) == [(1, 1), (4, 1)]
     assert reviews.common_users(one, other.limit(0)).isEmpty()
+
+
+def test_lines_and_tables_come_back_as_written(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a,b"), (2, ""), (3, None)], "id int, name string")
+    files.write_lines(rows, f"{tmp_path}/lines", sep=";")
+    assert sorted(row.value for row in files.read_lines(spark, f"{tmp_path}/lines").collect()) == ["1;a,b", "2;", "3;"]
+    spark.sql("DROP TABLE IF EXISTS saved_names")
+    for _ in range(2):  # a second save replaces the first
+        catalog.save_table(rows, "saved_names")
+    assert sorted(map(tuple, spark.table("saved_names").collect())) == [(1, "a,b"), (2, ""), (3, None)]
