@@ -32,6 +32,13 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert header == '"id","s","t"'
 
 
+def test_csv_files_are_bounded(spark, tmp_path):
+    rows = spark.range(25).select(F.col("id"), F.concat(F.lit("line\n"), F.col("id").cast("string")).alias("text")).coalesce(1)
+    write_csv(rows, str(tmp_path / "csv"), rows_per_file=10)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert sorted(read_csv(spark, str(tmp_path / "csv"), rows.schema).collect()) == sorted(rows.collect())
+
+
 def test_tuple_text_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, 2, 5.0, 1496177056), (3, 4, 2.5, 0)], "user int, item int, rating double, time bigint")
     write_tuples(df, str(tmp_path / "t"), df.columns)
