@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from comparison import rows_of
 from tessera.operators.joins import self_pairs
+from tessera.operators.ranking import top_n_per_group
 from tessera.plans import recommend
 
 
@@ -36,3 +37,21 @@ def test_similarities_stay_the_same(spark):
         means = sum(sum(own.values()) / len(own) for own in (users[a], users[b]))
         assert abs(sim - sum(min(users[a][i], users[b][i]) for i in shared) / means) < 1e-9
     assert rows_of(by_pair.select("src", "dst")) == rows_of(by_pair.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
+def test_nearest_users_do_not_depend_on_the_size_of_groups(spark, monkeypatch):
+    # made-up ratings with many equal similarities
+    ratings = spark.createDataFrame([(u, i, float((u * i) % 3 + 1)) for u in range(40) for i in range(9) if (u + i) % 3], "user int, item int, rating double")
+    order = [F.col("sim").desc(), "dst"]
+    expected = rows_of(top_n_per_group(recommend.user_similarity(ratings), ["src"], order, 3))
+    for block, step in ((1_000_000, 1_000_000), (60, 20)):
+        monkeypatch.setattr(recommend, "BLOCK_ROWS", block)
+        monkeypatch.setattr(recommend, "STEP_PAIRS", step)
+        nearest = recommend.user_similarity(ratings, nearest=3)
+        assert rows_of(top_n_per_group(nearest, ["src"], order, 3)) == expected
+
+
+def test_pairs_of_users_are_neither_shuffled_nor_stored(spark, data_root):
+    pipe = recommend.RecommenderPipeline(spark, f"{data_root}/sf0.001")
+    plan = pipe.user_similarity()._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
