@@ -44,6 +44,7 @@ DEFAULT_KS = (10, 20, 30, 40, 50)
 BLOCK_ROWS = 1_000_000  # rows of the nodes that one group compares others with
 LEAST_GROUPS = 24
 STEP_PAIRS = 1_000_000  # pairs of rows compared at once
+RATERS_PER_TASK = 20_000  # rated items that one task, on average, turns into up to ``n`` candidates each
 
 
 def _compare(table: pa.Table, nearest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -134,7 +135,12 @@ def item_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: in
     rated = (activity_filter(train, "user", min_rated)
              .groupBy("user", "item").agg(F.count(F.lit(1)).alias("_m")))
     neighbours = top_n_per_group(sims, ["src"], [F.col("sim").desc(), F.col("dst").asc()], n, pos="_rank")
-    cands = (rated.join(neighbours, rated["item"] == neighbours["src"])
+    parts = rated.groupBy("item").agg(F.ceil(F.count(F.lit(1)) / RATERS_PER_TASK).cast("int").alias("_parts"))
+    dealt = rated.join(parts, "item").withColumn("_part", F.pmod(F.xxhash64("user"), F.col("_parts")).cast("int"))
+    tasks = math.ceil(max(1, rated.count()) / RATERS_PER_TASK)
+    near = (neighbours.withColumnRenamed("src", "item").join(parts, "item")
+                      .select("item", "dst", "sim", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")))
+    cands = (dealt.repartition(tasks, "item", "_part").join(near.repartition(tasks, "item", "_part"), ["item", "_part"])
                   .select("user", F.col("dst").alias("item"), F.col("sim").alias("score"),
                           F.explode(F.sequence(F.lit(1), F.least(F.col("_m"), F.lit(n)).cast("int"))).alias("_copy")))
     if distinct:

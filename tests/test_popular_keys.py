@@ -55,3 +55,12 @@ def test_pairs_of_users_are_neither_shuffled_nor_stored(spark, data_root):
     pipe = recommend.RecommenderPipeline(spark, f"{data_root}/sf0.001")
     plan = pipe.user_similarity()._jdf.queryExecution().executedPlan().toString()
     assert "FlatMapGroupsInArrow" in plan and "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
+
+
+def test_candidates_do_not_depend_on_the_raters_per_task(spark, monkeypatch):
+    # made-up ratings: everyone rated meal 0
+    ratings = spark.createDataFrame([(u, i, float((u * i) % 4 + 1)) for u in range(30) for i in range(8) if not i or (u + i) % 3], "user int, item int, rating double")
+    sims = recommend.item_similarity(ratings)
+    expected = rows_of(recommend.item_candidates(ratings, sims, n=5))
+    monkeypatch.setattr(recommend, "RATERS_PER_TASK", 7)
+    assert rows_of(recommend.item_candidates(ratings, sims, n=5)) == expected
