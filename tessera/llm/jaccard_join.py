@@ -12,13 +12,15 @@ are at distance 1, so every region would need all documents.  The join therefore
    sizes, each set being copied into the next window too, since linked sets differ little in size.  In a window, how
    the shingles spread over 1024 bins bounds each distance from below, and separates what cannot be linked.
 3. In what remains of a region every set is reduced to its difference from the centre, the shingles that most of its sets have.  By the
-   triangle inequality sets near the centre link to the nearest one without being compared.  Any other link needs
-   common differences among the rarest of both sets; each such difference makes a smaller region, joined the same way.
+   triangle inequality sets near the centre link to the nearest one without being compared.  The differences also tell
+   how far apart any two sets are: one task follows the links of a region from set to set, leaving out what it has
+   already reached.  In a region too large for that, any other link needs common differences among the rarest of both
+   sets; each such difference makes a smaller region, joined the same way.
 
 No step makes rows for the pairs of a group's members.  The rows of a key, two numbers each, stream through one task
-in order, which holds one of them at a time; a window's bins are held by one task.  A window of more than
-``LARGEST_WINDOW`` sets is not separated: its sets stay with the region's pivot, and no task holds them together.  All
-other steps are groupings and equality joins.
+in order, which holds one of them at a time; a window's bins and a region's differences are held by one task.  A window
+of more than ``LARGEST_WINDOW`` sets is not separated: its sets stay with the region's pivot.  Regions with more than
+``LARGEST_REGION`` differences are divided before a task holds them.  All other steps are groupings and equality joins.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from tessera.session import ensure_checkpoint_dir, run_dir, scratch_dir, table_p
 
 BINS = 1024
 LARGEST_WINDOW = 4096  # separation compares the sets of a window with each other
+LARGEST_REGION = 1 << 21  # differences that one task holds at once; every set counts as 64 more
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -222,18 +225,54 @@ def _near_links(members: DataFrame) -> DataFrame:
     return members.where("near and node <> nearest").select(F.col("node").alias("a"), F.col("nearest").alias("b"))
 
 
-def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _reached(region: pa.Table, percent: int) -> pa.Table:
+    """Links ``a``-``b`` that connect what links connect in a region held by one task."""
+    nodes, sizes = region["node"].to_numpy(), region["n"].to_numpy()
+    rests = region["rest"].combine_chunks()
+    lengths = rests.value_lengths().to_numpy()
+    shingles = np.unique(rests.flatten().to_numpy(), return_inverse=True)[1]
+    firsts = np.append(0, np.cumsum(lengths))
+    holders = np.repeat(np.arange(len(nodes)), lengths)[np.argsort(shingles, kind="stable")]
+    begins = np.append(0, np.cumsum(np.bincount(shingles)))  # of each shingle's holders
+    links, waiting, left = [], [], np.arange(len(nodes))
+    while len(left):
+        if not waiting:
+            waiting, left = [left[0]], left[1:]
+        own = waiting.pop()
+        shared = [holders[begins[shingle] : begins[shingle + 1]] for shingle in shingles[firsts[own] : firsts[own + 1]]]
+        common = np.bincount(np.concatenate(shared), minlength=len(nodes))[left] if shared else 0
+        apart = lengths[own] + lengths[left].astype(np.int64) - 2 * common
+        linked = (100 + percent) * apart <= (100 - percent) * (sizes[own].astype(np.int64) + sizes[left])
+        links.append(np.column_stack([np.full(linked.sum(), own), left[linked]]))
+        waiting += left[linked].tolist()
+        left = left[~linked]
+    found = nodes[np.concatenate(links)] if links else np.empty((0, 2), np.int64)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, str], DataFrame], largest: int = LARGEST_REGION) -> DataFrame:
     """Links ``a``-``b`` that connect all sets that any chain of links inside a region connects.
 
     ``members`` has ``region``, ``node``, the set's size ``n`` and its ``rest``: its difference from a set that the
     region's members share.  Regions whose sets are all connected by links to such sets, in whatever region, are done
-    at once.  Every round at least halves the largest of the others, so rounds end.
+    at once, and those of at most ``largest`` differences by one task each.  Every round at least halves the largest of
+    the others, so rounds end.
     """
+
+    def reached(region: pa.Table) -> pa.Table:
+        return _reached(region, percent)
+
     links = save(_near_links(_nearest(members, percent)).distinct(), "links")
     labelled = members.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_regions = labelled.groupBy("region").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     members = save(labelled.join(open_regions.select("region", "members"), "region"), "open")
     while not members.isEmpty():
+        crowded = save(members.groupBy("region").agg(F.sum(F.size("rest") + 64).alias("held")).where(F.col("held") > largest).select("region"), "crowded")
+        held = members.join(crowded, "region", "left_anti").select("region", "node", "n", "rest")
+        links = links.unionByName(save(held.groupBy("region").applyInArrow(reached, "a long, b long"), "reached"))
+        if crowded.isEmpty():
+            break
+        members = members.join(crowded, "region", "left_semi")
         frequent = members.select("region", "members", F.explode("rest").alias("shingle")).groupBy("region", "members", "shingle").count().where("2 * count > members")
         centres = frequent.groupBy("region").agg(F.collect_list("shingle").alias("centre"))  # at most twice a mean difference
         rest = F.when(F.col("centre").isNull(), F.col("rest")).otherwise(_difference("rest", "centre"))
@@ -257,7 +296,7 @@ def region_links(members: DataFrame, percent: int, save: Callable[[DataFrame, st
     return links
 
 
-def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, largest_window: int = LARGEST_WINDOW, folder: str | None = None) -> DataFrame:
+def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, largest_window: int = LARGEST_WINDOW, largest_region: int = LARGEST_REGION, folder: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, of every document.
 
     A text's set has its distinct runs of ``words`` words, lower-cased; a shorter text is one shingle.  Two texts link
@@ -301,7 +340,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, lar
     others = placed.join(sets, "node").join(pivots, "region").select("region", "node", F.size("shingles").alias("n"), _difference("shingles", "pivot").alias("rest"))
     own = placed.select("region").distinct().join(sets.withColumnRenamed("node", "region"), "region")
     own = own.select("region", F.col("region").alias("node"), F.size("shingles").alias("n"), F.array().cast("array<long>").alias("rest"))
-    links = region_links(save(others.unionByName(own), "members"), percent, save)
+    links = region_links(save(others.unionByName(own), "members"), percent, save, largest_region)
 
     groups = components(links).withColumnRenamed("node", "code")
     grouped = described.select("doc_id", "n_shingles", "code").join(groups, "code", "left")

@@ -39,7 +39,7 @@ def linked_groups(texts: list[str], words: int, percent: int) -> list[int]:
     return group
 
 
-@pytest.mark.parametrize(("words", "percent", "limits"), [(3, 90, {}), (5, 80, {}), (5, 80, {"largest_window": 3})])
+@pytest.mark.parametrize(("words", "percent", "limits"), [(3, 90, {}), (5, 80, {}), (5, 80, {"largest_window": 3}), (5, 80, {"largest_region": 1000})])
 def test_near_duplicate_groups(spark, words, percent, limits):
     texts = copies(random.Random(words), words)
     expected = linked_groups(texts, words, percent)
@@ -48,6 +48,20 @@ def test_near_duplicate_groups(spark, words, percent, limits):
     assert [row.component_id for row in found.orderBy("doc_id").collect()] == expected
 
 
+def test_steps_grow_no_faster_than_a_group_of_near_copies(spark, tmp_path):
+    def rows(copies: int) -> int:
+        rng = random.Random(3)
+        own, texts = [f"w{at}" for at in range(300)], []
+        for _ in range(copies):  # made-up copies, about half of whose pairs link
+            texts.append(" ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.0115 else word for word in own))
+        folder = tmp_path / str(copies)
+        found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 5, 80, folder=str(folder))
+        assert found.select("component_id").distinct().count() < copies / 2
+        return sum(spark.read.parquet(str(step)).count() for step in folder.iterdir())
+
+    assert rows(400) < 6 * rows(100)
+
+
 def test_crowded_windows_are_not_held_by_one_task(spark):
     placed = spark.range(40).selectExpr("id % 2 AS region", "id AS code").where("region = 0 or code < 9")
     sketches = spark.range(40).selectExpr("id AS code", "100L AS n_shingles", "cast(repeat(char(65 + id), 1024) AS binary) AS bins")  # no two can link
