@@ -3,8 +3,8 @@
 Four kinds are found by fixed patterns with their own checks: e-mail and IP addresses, payment cards and
 international phone numbers.  Beside them, high-recall generators propose every stretch that looks at all like one
 of these, overlaps included.  Boosted trees score a candidate by its format and the characters around it.  They learn
-from a bounded sample of documents: what the fixed patterns found is rewritten in its own place in the looser forms
-that people also use, and told apart from the candidates that are nothing of the kind.
+from all documents: what the fixed patterns found is rewritten in its own place in the looser forms that people also
+use, and told apart from the candidates that are nothing of the kind.
 What scores above the threshold of its kind, calibrated on documents that the trees did not learn from, is added:
 cards with a mistyped digit, phone numbers without a country code, written-out addresses.
 """
@@ -29,7 +29,6 @@ from tessera.llm.spans import Span
 from tessera.session import table_path
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 20_000
 PRECISION = 0.95
 MOST_LOOSE = 50  # times that a loose form may be more common than the strict one it is learned from
 
@@ -181,16 +180,15 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(column, own) for column, own in zip(columns, types)], ["doc_id", "values", "label", "shape"])
 
 
-def fit(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, precision: float = PRECISION) -> PersonalDataModel:
-    """Learn from the candidates of the ``sample`` documents with the smallest hashed ids.
+def fit(documents: DataFrame, precision: float = PRECISION) -> PersonalDataModel:
+    """Learn from the candidates of all documents that have an id.
 
-    A third of them calibrates: a kind's threshold is the least margin from which on ``precision`` of the candidates
+    A third of the documents calibrates: a kind's threshold is the least margin from which on ``precision`` of the candidates
     are right.  Candidates in the shape of a rewritten phone number or address are most likely such themselves: they
     count neither as right nor as wrong, unless they are too many for that, as dates are.  Without both right and wrong
     candidates to learn from, the model adds nothing.
     """
-    ids = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    rows = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").mapInArrow(_examples, "doc_id long, values array<double>, label double, shape string").persist()
+    rows = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_examples, "doc_id long, values array<double>, label double, shape string").persist()
     shapes = rows.groupBy("shape").agg(F.sum("label").alias("right"), F.sum(1 - F.col("label")).alias("open")).where(F.col("right") * MOST_LOOSE >= F.col("open")).where("right > 0")
     examples = rows
     rows = rows.where("label = 1").unionByName(rows.where("label = 0").join(shapes.select("shape"), "shape", "left_anti"))
