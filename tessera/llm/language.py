@@ -1,15 +1,15 @@
 """Language identification by nearest centroids of n-gram vectors.
 
 A text becomes the hashed counts of its letter trigrams (blanks included), damped, weighted by inverse document
-frequency and normalised.  Every language has a few centroids, found by spherical k-means over a bounded sample of
-its labelled documents.  A text takes the language of the centroid with the largest cosine, and is rejected when
+frequency and normalised.  Every language has a few centroids, found by spherical k-means over all its labelled
+documents; a bounded sample only gives the centroids to start from.  A text takes the language of the centroid with the largest cosine, and is rejected when
 that cosine is far below what the language's own training documents reach.  A short text has few of its language's
 trigrams, which lowers any cosine with the root of its length, so the least accepted cosine falls likewise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from tessera.session import table_path
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS_PER_LANGUAGE = 3
+ROUNDS = 3  # of k-means over all documents
 REJECT_SHARE = 0.5
 FULL_LENGTH = 400  # trigrams from which on the whole least cosine holds
 UNDETERMINED = "und"
@@ -69,13 +70,26 @@ def _sample_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(counts, pa.binary())], ["lang", "counts"])
 
 
-def _seen_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, total = np.zeros(DIMENSIONS, np.int64), 0
-    for batch in batches:
-        for counts in batch.column("counts"):
-            seen += np.frombuffer(counts.as_py(), np.float32) > 0
-            total += 1
-    yield pa.RecordBatch.from_pydict({"texts": [total], "seen": [seen]})
+def _added_up(texts: DataFrame, part: Callable[[np.ndarray, list[str]], Iterator[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+    """Sums by key of the whole numbers that ``part`` makes of trigram counts and their languages, over all texts."""
+    schema = pa.schema([("key", pa.int32()), ("sums", pa.binary())])
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            langs, done = batch.column("lang").to_pylist(), 0
+            for counts in trigram_counts(batch.column("text")):
+                for key, values in part(counts, langs[done : done + len(counts)]):
+                    total[key] = total.get(key, 0) + values.astype(np.int64)
+                done += len(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([values.tobytes() for values in total.values()], pa.binary())], schema=schema)
+
+    def merged(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values.as_py(), np.int64) for values in parts["sums"])
+        return pa.table({"key": parts["key"][:1], "sums": [total.tobytes()]}, schema)
+
+    rows = texts.mapInArrow(sums, "key int, sums binary").groupBy("key").applyInArrow(merged, "key int, sums binary").collect()
+    return {row.key: np.frombuffer(row.sums, np.int64) for row in rows}
 
 
 def _cluster(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -89,30 +103,53 @@ def _cluster(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
-def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters: int = CENTROIDS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from the text and non-null ``lang`` of at most ``per_language`` documents of each language.
+def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, clusters: int = CENTROIDS_PER_LANGUAGE, rounds: int = ROUNDS) -> LanguageModel:
+    """Learn from the text and non-null ``lang`` of all documents that are not held out.
 
-    Held-out documents are never used.  The clustering of one language is one task over its bounded sample.
+    Document frequencies, centroids and least cosines come from all of them, as sums that tasks make of their own texts.
+    The centroids start from a clustering of at most ``per_language`` documents of each language, one task for each.
     """
-    texts = training_texts(documents, documents.select("doc_id", "lang"), "lang", per_language)
-    vectors = texts.mapInArrow(_sample_vectors, "lang string, counts binary").repartition("lang").persist()
-    parts = vectors.mapInArrow(_seen_in, "texts long, seen array<long>").collect()
-    seen = np.sum([np.zeros(DIMENSIONS), *(part.seen for part in parts)], axis=0)
-    idf = np.log((1 + sum(part.texts for part in parts)) / (1 + seen)).astype(np.float32) + 1
+    texts = documents.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out()).select("text", "lang")
+    seen = _added_up(texts, lambda counts, langs: iter([(0, np.append((counts > 0).sum(0), len(counts)))])).get(0, np.zeros(DIMENSIONS + 1))
+    idf = np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32) + 1
 
-    def centroids(sample: pa.Table) -> pa.Table:
+    def start(sample: pa.Table) -> pa.Table:
         rows = np.vstack([np.frombuffer(counts, np.float32) for counts in sample["counts"].to_pylist()])
         rows = _unit(np.log1p(rows) * idf)
         rows = rows[rows.any(1)]
         found = _cluster(rows, clusters) if len(rows) else rows
-        usual = np.quantile((rows @ found.T).max(1), 0.05) if len(rows) else 0.0
-        columns = {"lang": [sample["lang"][0].as_py()] * len(found), "centroid": [row.tobytes() for row in found], "floor": [usual * REJECT_SHARE] * len(found)}
-        return pa.table(columns, pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("floor", pa.float64())]))
+        columns = {"lang": [sample["lang"][0].as_py()] * len(found), "centroid": [row.tobytes() for row in found]}
+        return pa.table(columns, pa.schema([("lang", pa.string()), ("centroid", pa.binary())]))
 
-    found = vectors.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, floor double").orderBy("lang", "centroid").collect()
-    vectors.unpersist()
+    sample = training_texts(documents, documents.select("doc_id", "lang"), "lang", per_language).mapInArrow(_sample_vectors, "lang string, counts binary")
+    found = sample.groupBy("lang").applyInArrow(start, "lang string, centroid binary").orderBy("lang", "centroid").collect()
+    languages = [row.lang for row in found]
     matrix = np.array([np.frombuffer(row.centroid, np.float32) for row in found], np.float32).reshape(-1, DIMENSIONS)
-    return LanguageModel(idf, np.ascontiguousarray(matrix.T), [row.lang for row in found], np.array([row.floor for row in found]))
+    if not languages:
+        return LanguageModel(idf, np.ascontiguousarray(matrix.T), [], np.zeros(0))
+
+    def nearest(counts: np.ndarray, langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors of the texts with letters, the nearest centroid of each one's own language, and their cosine."""
+        own = np.array(langs, object)[:, None] == np.array(languages, object)
+        rows = _unit(np.log1p(counts) * idf)
+        usable = rows.any(1) & own.any(1)
+        rows, cosines = rows[usable], np.where(own, rows @ matrix.T, -1)[usable]
+        return rows, cosines.argmax(1), cosines.max(1, initial=-1)
+
+    def members(counts: np.ndarray, langs: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        rows, place, _ = nearest(counts, langs)
+        return ((int(k), np.rint(rows[place == k] * 1e6).sum(0, dtype=float)) for k in np.unique(place))  # whole numbers add up alike in any order
+
+    def cosines(counts: np.ndarray, langs: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+        _, place, cosine = nearest(counts, langs)
+        firsts = np.array([languages.index(lang) for lang in languages])[place]
+        return ((int(k), np.bincount(np.rint(cosine[firsts == k].clip(0, 1) * 1000).astype(int), minlength=1001)) for k in np.unique(firsts))
+
+    for _ in range(rounds):
+        for k, total in _added_up(texts, members).items():
+            matrix[k] = _unit(total[None].astype(float))[0]
+    usual = {languages[k]: np.searchsorted(np.cumsum(times), 0.05 * times.sum()) / 1000 for k, times in _added_up(texts, cosines).items()}
+    return LanguageModel(idf, np.ascontiguousarray(matrix.T), languages, np.array([usual.get(lang, 0.0) * REJECT_SHARE for lang in languages]))
 
 
 def _has_letter(text: str | None) -> bool:
