@@ -9,11 +9,12 @@ Scale notes:
 
 * Training rows are first counted per (key, other, rating), so a user who
   re-rated the same meal many times is compared once with a multiplicity.
-* Nodes are dealt into blocks, and every two blocks meet in one group, which
+* Nodes are dealt into blocks, and every two blocks meet in one task, which
   has all that its pairs need: pairs are summed there and never shuffled.
-* Candidate lists take only each node's nearest from there.  The whole pair
-  matrix, which grows with the square of a popular meal's raters, is made
-  only when asked for, and never stored.
+* Candidate lists take only each node's nearest.  For them a task keeps one
+  block and reads the stored others one after the other, so that disk grows
+  with the ratings alone.  The whole pair matrix, which grows with the square
+  of a popular meal's raters, is made only when asked for.
 * Candidate lists join every rated item only to its top ``n`` neighbours
   (and, user-based, every neighbour to its first ``n`` items).  With the
   list order used here that pruning is exact.
@@ -29,9 +30,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tessera.operators.ranking import top_n_per_group
+from tessera.operators.ranking import materialize, top_n_per_group
 from tessera.operators.sets import remove_one_per_match
 from tessera.plans.reviews import ReviewPipeline, TIME_SPLIT_SQL, activity_filter, read_menu
 from tessera.schemas import columns
@@ -43,16 +44,27 @@ LIST_SCHEMA = columns("user int, pos int, item int, score double")
 DEFAULT_KS = (10, 20, 30, 40, 50)
 BLOCK_ROWS = 1_000_000  # rows of the nodes that one group compares others with
 LEAST_GROUPS = 24
+LEAST_BLOCKS = 48
 STEP_PAIRS = 1_000_000  # pairs of rows compared at once
 RATERS_PER_TASK = 20_000  # rated items that one task, on average, turns into up to ``n`` candidates each
 
 
-def _compare(table: pa.Table, nearest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The source, the others and their similarities for every source node of a group of ``_source`` and other rows."""
-    sources, others = table.filter(table["_source"]).sort_by("_node"), table.filter(pc.invert(table["_source"])).sort_by("_via")
+def _closest(sims: np.ndarray, sizes: np.ndarray, nearest: int) -> np.ndarray:
+    """Places of the most similar, equal ones in their order, until their sizes add up to ``nearest``."""
+    close = np.arange(len(sims))
+    if len(sims) > nearest:  # every size is 1 or more
+        close = np.flatnonzero(sims >= np.partition(sims, -nearest)[-nearest])
+    close = close[np.argsort(-sims[close], kind="stable")]
+    return close[np.cumsum(sizes[close]) - sizes[close] < nearest]
+
+
+def _compare(sources: pa.Table, others: pa.Table, nearest: int | None, by_rows: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    """The source, the others, their similarities and their sizes for every node of ``sources``."""
+    sources, others = sources.sort_by("_node"), others.sort_by("_via")
     via, rating, times, means = (others[name].to_numpy() for name in ("_via", "rating", "_times", "_mean"))
     nodes, firsts, place = np.unique(others["_node"].to_numpy(), return_index=True, return_inverse=True)
     means = means[firsts]
+    sizes = np.bincount(place, times, len(nodes)).astype(int) if by_rows else np.ones(len(nodes), int)
     own_node, own_via, own_rating, own_times, own_mean = (sources[name].to_numpy() for name in ("_node", "_via", "rating", "_times", "_mean"))
     starts, ends = np.searchsorted(via, own_via, "left"), np.searchsorted(via, own_via, "right")
     begins = np.unique(own_node, return_index=True)[1]
@@ -69,23 +81,79 @@ def _compare(table: pa.Table, nearest: int | None) -> Iterator[tuple[np.ndarray,
         found = np.flatnonzero(met)
         found = found[nodes[found] != own_node[first]]
         sims = total[found] / (own_mean[first] + means[found])
-        if nearest is not None and len(found) > nearest:
-            close = np.flatnonzero(sims >= np.partition(sims, -nearest)[-nearest])
-            close = close[np.argsort(-sims[close], kind="stable")[:nearest]]  # equal ones stay in the order of their ids
+        if nearest is not None:
+            close = _closest(sims, sizes[found], nearest)
             found, sims = found[close], sims[close]
-        yield np.repeat(own_node[first : first + 1], len(found)), nodes[found], sims
+        yield np.repeat(own_node[first : first + 1], len(found)), nodes[found], sims, sizes[found]
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of a task as one row with a list per column."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if batches:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(table)], pa.int32()), pa.concat_arrays(column.chunks)) for column in table.columns]
+        yield pa.RecordBatch.from_arrays(lists, table.column_names)
+
+
+def _nearest(values: DataFrame, schema: StructType, count: int, nearest: int, by_rows: bool) -> DataFrame:
+    """The nearest of every node: each task has one block of nodes and reads all blocks, some at a time."""
+    parts, least, names = max(LEAST_BLOCKS, math.ceil(count / BLOCK_ROWS)), BLOCK_ROWS, values.columns
+    dealt = values.repartitionById(parts, F.pmod(F.xxhash64("_node"), F.lit(parts)).cast("int"))
+    blocks = materialize(dealt.mapInArrow(_packed, StructType([StructField(field.name, ArrayType(field.dataType)) for field in values.schema])))
+    own = blocks.select(*(F.col(name).alias(f"own{name}") for name in names))
+
+    def unpacked(batch: pa.RecordBatch, row: int, prefix: str) -> pa.Table:
+        return pa.table({name: batch.column(prefix + name)[row].values for name in names})
+
+    def merged(best: list[tuple[np.ndarray, ...]], sources: pa.Table, others: list[pa.Table]) -> list[tuple[np.ndarray, ...]]:
+        known = {one[0][0]: one for one in best}
+        for found in _compare(sources, pa.concat_tables(others), nearest, by_rows):
+            if len(found[0]):
+                if found[0][0] in known:
+                    found = tuple(np.concatenate(both) for both in zip(known[found[0][0]], found))
+                    order = np.argsort(found[1], kind="stable")
+                    order = order[_closest(found[2][order], found[3][order], nearest)]
+                    found = tuple(column[order] for column in found)
+                known[found[0][0]] = found
+        return list(known.values())
 
-
-def similarity(rows: DataFrame, via: str, node: str, nearest: int | None = None) -> DataFrame:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sources, best, waiting, size = None, [], [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                if sources is None:
+                    sources = unpacked(batch, row, "own")
+                waiting.append(unpacked(batch, row, ""))
+                size += len(waiting[-1])
+                if size >= least:
+                    best, waiting, size = merged(best, sources, waiting), [], 0
+        if waiting:
+            best = merged(best, sources, waiting)
+        if best:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in list(zip(*best))[:3]], schema.names)
+
+    # the hint has every task read the blocks where they are stored, with one block of its own
+    return blocks.coalesce(1).crossJoin(own.hint("shuffle_replicate_nl")).mapInArrow(compared, schema)
+
+
+def similarity(rows: DataFrame, via: str, node: str, nearest: int | None = None, by_rows: bool = False) -> DataFrame:
     """Pairwise min-over-mean-sum similarity of ``node`` values sharing a ``via`` value.
 
-    Returns ``(src, dst, sim)`` in both directions.  With ``nearest``, pairs beyond the ``nearest`` most similar ones
-    of a ``src`` (the smaller ``dst`` first among equals) may be missing, and few of them are ever made rows.
+    Returns ``(src, dst, sim)`` in both directions.  With ``nearest``, only the ``nearest`` most similar ones of a
+    ``src`` are returned (the smaller ``dst`` first among equals), or with ``by_rows`` as many as have that many rows.
     """
     rows = rows.where(F.col(node).isNotNull() & F.col("rating").isNotNull())
     means = rows.groupBy(node).agg(F.avg("rating").alias("_mean"))
     counted = rows.where(F.col(via).isNotNull()).groupBy(via, node, "rating").agg(F.count(F.lit(1)).alias("_times"))
-    others = math.ceil(max(1, counted.count()) / BLOCK_ROWS)
+    count = counted.count()
+    values = counted.join(means, node).select(F.col(node).alias("_node"), F.col(via).alias("_via"), F.col("rating").cast("double"), "_times", "_mean")
+    kind = rows.schema[node].dataType
+    schema = StructType([StructField("src", kind), StructField("dst", kind), StructField("sim", DoubleType())])
+    if nearest is not None:
+        return _nearest(values, schema, count, nearest, by_rows)
+
+    others = math.ceil(max(1, count) / BLOCK_ROWS)
     sources = max(others, math.ceil(LEAST_GROUPS / others))
 
     def part(parts: int) -> Column:
@@ -94,16 +162,14 @@ def similarity(rows: DataFrame, via: str, node: str, nearest: int | None = None)
     def every(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    values = counted.join(means, node).select(F.col(node).alias("_node"), F.col(via).alias("_via"), F.col("rating").cast("double"), "_times", "_mean")
     left = values.select("*", F.lit(True).alias("_source"), part(sources).alias("_a"), every(others).alias("_b"))
     right = values.select("*", F.lit(False).alias("_source"), every(sources).alias("_a"), part(others).alias("_b"))
-    kind = rows.schema[node].dataType
-    schema = StructType([StructField("src", kind), StructField("dst", kind), StructField("sim", DoubleType())])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for found in _compare(pa.Table.from_batches(batches), nearest):
-            waiting, size = [*waiting, found], size + len(found[0])
+        table = pa.Table.from_batches(batches)
+        for found in _compare(table.filter(table["_source"]), table.filter(pc.invert(table["_source"])), None):
+            waiting, size = [*waiting, found[:3]], size + len(found[0])
             if size >= STEP_PAIRS // 10:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*waiting)], schema.names)
                 waiting, size = [], 0
@@ -118,9 +184,12 @@ def item_similarity(train: DataFrame, nearest: int | None = None) -> DataFrame:
     return similarity(train, "user", "item", nearest)
 
 
-def user_similarity(train: DataFrame, min_rated: int = 1, nearest: int | None = None) -> DataFrame:
-    """Similarity of every pair of active users with a common item, or of the ``nearest`` of each user."""
-    return similarity(activity_filter(train, "user", min_rated), "item", "user", nearest)
+def user_similarity(train: DataFrame, min_rated: int = 1, nearest: int | None = None, by_rows: bool = False) -> DataFrame:
+    """Similarity of every pair of active users with a common item, or of the ``nearest`` of each user.
+
+    With ``by_rows``, the most similar users are returned until they have ``nearest`` rated rows together.
+    """
+    return similarity(activity_filter(train, "user", min_rated), "item", "user", nearest, by_rows)
 
 
 def item_candidates(train: DataFrame, sims: DataFrame, min_rated: int = 1, n: int = 50,
@@ -310,7 +379,7 @@ class RecommenderPipeline(ReviewPipeline):
 
     def user_lists(self, min_rated: int = 1, n: int = 50) -> DataFrame:
         return self._persist(f"user_based_lists_min{min_rated}_top{n}",
-                             lambda: user_candidates(self.train(), user_similarity(self.train(), min_rated, n), min_rated, n),
+                             lambda: user_candidates(self.train(), user_similarity(self.train(), min_rated, n, by_rows=True), min_rated, n),
                              LIST_SCHEMA)
 
 

@@ -64,3 +64,17 @@ def test_candidates_do_not_depend_on_the_raters_per_task(spark, monkeypatch):
     expected = rows_of(recommend.item_candidates(ratings, sims, n=5))
     monkeypatch.setattr(recommend, "RATERS_PER_TASK", 7)
     assert rows_of(recommend.item_candidates(ratings, sims, n=5)) == expected
+
+
+def test_only_the_nearest_users_leave_their_task(spark, monkeypatch):
+    # made-up ratings with many equal similarities, some given twice
+    rows = [(u, i, float((u * i) % 3 + 1)) for u in range(40) for i in range(9) if (u + i) % 3 for _ in range(1 + (u * i) % 5 // 4)]
+    ratings = spark.createDataFrame(rows, "user int, item int, rating double")
+    expected = rows_of(recommend.user_candidates(ratings, recommend.user_similarity(ratings), n=12))
+    for block in (1_000_000, 60):
+        monkeypatch.setattr(recommend, "BLOCK_ROWS", block)
+        counts = recommend.user_similarity(ratings, nearest=3).groupBy("src").count().collect()
+        assert len(counts) == 40 and {row["count"] for row in counts} == {3}
+        enough = recommend.user_similarity(ratings, nearest=12, by_rows=True)
+        assert enough.count() <= 40 * 3  # everyone has at least 6 rows
+        assert rows_of(recommend.user_candidates(ratings, enough, n=12)) == expected
