@@ -78,3 +78,10 @@ def test_only_the_nearest_users_leave_their_task(spark, monkeypatch):
         enough = recommend.user_similarity(ratings, nearest=12, by_rows=True)
         assert enough.count() <= 40 * 3  # everyone has at least 6 rows
         assert rows_of(recommend.user_candidates(ratings, enough, n=12)) == expected
+
+
+def test_lists_do_not_store_all_pairs_of_meals(spark, data_root):
+    pipe = recommend.RecommenderPipeline(spark, f"{data_root}/sf0.001", fresh=["item_based_lists_min1_top50"])
+    stored = rows_of(pipe.item_lists())
+    assert "item_similarity" not in pipe._cache
+    assert stored == rows_of(recommend.item_candidates(pipe.train(), recommend.item_similarity(pipe.train())))
